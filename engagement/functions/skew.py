@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagement.functions.ranking import global_rank
+
 MAX_HEAVY_KEYS = 10_000
 MIN_HEAVY_ROWS = 100_000
 
@@ -46,3 +48,37 @@ def split_join(
     hot = hot_big.join(F.broadcast(hot_small), keys, how)
     cold = cold_big.join(small, keys, how)
     return hot.unionByName(cold)
+
+
+def join_bounded(
+    big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner", max_rows: int = 1_000_000
+) -> DataFrame:
+    """Broadcast ``small`` only after counting it; beyond ``max_rows`` use a shuffle join."""
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), keys, how)
+    return big.join(small, keys, how)
+
+
+def rank_within(
+    df: DataFrame, keys: list[str], order: list[str], heavy: DataFrame, name: str = "rn"
+) -> DataFrame:
+    """Add ``name``: the 0-based position of each row within its key group in ``order``.
+
+    Groups of ordinary size use a window. Heavy groups, which a window would put into one
+    task each, are ranked by a distributed global rank over ``keys + order`` and shifted by
+    the first rank of their group.
+    """
+    hk = F.broadcast(heavy.select(*keys))
+    cold = df.join(hk, keys, "left_anti")
+    hot = df.join(hk, keys, "left_semi")
+    w = Window.partitionBy(*keys).orderBy(*order)
+    cold = cold.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
+    ranked = global_rank(hot, [*keys, *order], name="_rw_g")
+    starts = ranked.groupBy(*keys).agg(F.min("_rw_g").alias("_rw_s"))
+    # One row per heavy key, so this broadcast is bounded like ``heavy``.
+    hot = (
+        ranked.join(F.broadcast(starts), keys)
+        .withColumn(name, (F.col("_rw_g") - F.col("_rw_s")).cast("long"))
+        .drop("_rw_g", "_rw_s")
+    )
+    return cold.unionByName(hot)
