@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from engagement.settings import CUTOFF_FLOOR, EVENT_CODES, SOURCE_RANK
 
-EPOCH = F.lit("2000-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "2000-01-01 00:00:00"
 
 
 def source_rank(source: Column) -> Column:
@@ -122,7 +122,7 @@ def annotate_histories(
         "src_rank", source_rank(F.col("source"))
     ).withColumn(
         "bucket",
-        F.floor(F.timestamp_diff("SECOND", EPOCH, F.col("ts")) / F.lit(float(bucket_seconds))).cast(
+        F.floor(F.timestamp_diff("SECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), F.col("ts")) / F.lit(float(bucket_seconds))).cast(
             "long"
         ),
     )
