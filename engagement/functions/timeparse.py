@@ -1,10 +1,13 @@
 """Parsing of the export's wall-clock time text into ``timestamp_ntz``.
 
 The exports write times as ``M/D/YYYY  h:mm AM`` (unpadded fields, usually two spaces
-before the hour) and dates as ``M/D/YYYY``. Parsing is strict: a string that does not
-match the layout, or that names an impossible date or time, gives null rather than an
-error, so bad rows can be set aside instead of failing the job. Everything stays inside
-Catalyst expressions and never depends on the session time zone.
+before the hour) and dates as ``M/D/YYYY``. Parsing is strict: text that does not match
+the layout, or that names an impossible date or time, gives null rather than an error, so
+bad rows can be set aside instead of failing the job.
+
+The text is parsed by Spark's own formatter with an explicit ``+0000`` offset and turned
+into a zone-less timestamp by adding the instant's microseconds to the epoch, so the
+result never depends on the session time zone (no daylight-saving gaps).
 """
 
 from __future__ import annotations
@@ -12,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATETIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}) (AM|PM)$"
-DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+DATETIME_FORMAT = "M/d/yyyy h:mm a Z"
+DATE_FORMAT = "M/d/yyyy Z"
 
 
 def squeeze_spaces(text: Column) -> Column:
@@ -21,31 +24,20 @@ def squeeze_spaces(text: Column) -> Column:
     return F.regexp_replace(text, " +", " ")
 
 
-def parse_datetime_text(text: Column) -> Column:
-    """``M/D/YYYY h:mm AM|PM`` (runs of spaces as one) to ``timestamp_ntz``, null if unreadable."""
-    s = squeeze_spaces(text)
-    ok = s.rlike(DATETIME_PATTERN)
+def _wall_clock(text: Column, fmt: str) -> Column:
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, DATETIME_PATTERN, i).try_cast("int")
 
-    hour12 = part(4)
-    pm = F.regexp_extract(s, DATETIME_PATTERN, 6) == F.lit("PM")
-    hour24 = F.when(pm, (hour12 % 12) + 12).otherwise(hour12 % 12)
-    valid_hour = (hour12 >= 1) & (hour12 <= 12)
-    ts = F.try_make_timestamp_ntz(part(3), part(1), part(2), hour24, part(5), F.lit(0))
-    return F.when(ok & valid_hour, ts)
+def parse_datetime_text(text: Column) -> Column:
+    """``M/D/YYYY h:mm AM|PM`` (runs of spaces as one) to ``timestamp_ntz``, null if unreadable."""
+    return _wall_clock(squeeze_spaces(text), DATETIME_FORMAT)
 
 
 def parse_date_text(text: Column) -> Column:
     """``M/D/YYYY`` to ``timestamp_ntz`` at midnight, null if unreadable."""
-    ok = text.rlike(DATE_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, DATE_PATTERN, i).try_cast("int")
-
-    ts = F.try_make_timestamp_ntz(part(3), part(1), part(2), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(ok, ts)
+    return _wall_clock(text, DATE_FORMAT)
 
 
 def has_single_space_before_hour(text: Column) -> Column:
