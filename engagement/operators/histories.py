@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagement.functions.storage import cut_lineage
 from engagement.settings import CUTOFF_FLOOR, EVENT_CODES, SOURCE_RANK
 
 EPOCH_TEXT = "2000-01-01 00:00:00"
@@ -132,16 +133,21 @@ def annotate_histories(
     if cutoff is not None:
         ev = ev.crossJoin(F.broadcast(cutoff.select("cutoff")))
     in_bucket = Window.partitionBy("membership_id", "bucket").orderBy("ts", "src_rank", "line_no")
-    ev = ev.withColumn("_rn", F.row_number().over(in_bucket) - 1).withColumn(
-        "_prev_in", F.lag("ts").over(in_bucket)
+    bucket_all = Window.partitionBy("membership_id", "bucket")
+    ev = (
+        ev.withColumn("_rn", F.row_number().over(in_bucket) - 1)
+        .withColumn("_prev_in", F.lag("ts").over(in_bucket))
+        .withColumn("_cnt", F.count(F.lit(1)).over(bucket_all))
+        .withColumn("_last_b", F.max(F.struct("ts", "src_rank", "line_no", "event_type")).over(bucket_all))
     )
-    aggs = [
-        F.count(F.lit(1)).alias("_cnt"),
-        F.max(F.struct("ts", "src_rank", "line_no", "event_type")).alias("_last_b"),
-    ]
     if cutoff is not None:
-        aggs.append(F.count_if(F.col("ts") < F.col("cutoff")).alias("_cnt_cut"))
-    seg = ev.groupBy("membership_id", "bucket").agg(*aggs)
+        ev = ev.withColumn(
+            "_cnt_cut", F.sum(F.when(F.col("ts") < F.col("cutoff"), 1).otherwise(0)).over(bucket_all)
+        )
+    # Read twice below (summary and join back): materialised once, keeping its partitioning
+    # by (member, bucket), so the event log is parsed and shuffled only once.
+    ev = cut_lineage(ev)
+    seg = ev.filter(F.col("_rn") == 0)
     by_bucket = Window.partitionBy("membership_id").orderBy("bucket")
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -162,7 +168,7 @@ def annotate_histories(
         .withColumn("prev_ts", F.when(F.col("_rn") == 0, F.col("_prev_b")).otherwise(F.col("_prev_in")))
         .withColumn("status", status_of(F.col("_member_last.event_type")))
         .withColumn("code", event_code(F.col("event_type")))
-        .drop("_rn", "_prev_in", "_before", "_prev_b", "_member_last", "bucket")
+        .drop("_rn", "_prev_in", "_before", "_prev_b", "_member_last", "bucket", "_cnt", "_last_b", "_cnt_cut")
     )
 
 
