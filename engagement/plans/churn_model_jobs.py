@@ -7,6 +7,7 @@ jobs load it once and apply it as a narrow projection, batch or stream alike.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,16 @@ class Bundle:
     gap_range: DataFrame
 
 
+def _registry_key(folder: str, settings: ChurnSettings) -> str:
+    digest = hashlib.sha1(f"{folder.rstrip('/')}|{settings!r}".encode()).hexdigest()[:20]
+    return f"spark.engagement.churnBundle.{digest}"
+
+
 def train_bundle(spark: SparkSession, folder: str, settings: ChurnSettings = DEFAULTS) -> Bundle:
-    """Prepare, split (seeded, exact test size), fit on the training part and save."""
+    """Prepare, split (seeded, exact test size), fit on the training part and save.
+
+    The saved bundle is registered in the session under the exports' folder and the
+    settings, so later scoring jobs of the session load it instead of training again."""
     out = new_run_dir(spark, "churn_model")
     sequences, _ = build_training_set(spark, folder, settings, out=f"{out}/prepared")
     split = split_members(sequences.select("membership_id"), settings.test_size, settings.seed)
@@ -40,9 +49,24 @@ def train_bundle(spark: SparkSession, folder: str, settings: ChurnSettings = DEF
     model = CM.train_classifier(seqs.filter(F.col("split") == "train"), settings)
     gap_range = spark.read.parquet(f"{out}/prepared/gap_range")
     CM.save_model(model, gap_range, settings, f"{out}/bundle")
+    spark.conf.set(_registry_key(folder, settings), f"{out}/bundle")
     return Bundle(f"{out}/bundle", seqs, model, gap_range)
 
 
+def load_bundle(spark: SparkSession, path: str) -> Bundle:
+    """A saved bundle with the split sequences it was trained and evaluated on."""
+    model, gap_range, _ = CM.load_model(spark, path)
+    seqs = spark.read.parquet(path.rsplit("/", 1)[0] + "/split_sequences")
+    return Bundle(path, seqs, model, gap_range)
+
+
+def saved_bundle(spark: SparkSession, folder: str, settings: ChurnSettings = DEFAULTS) -> Bundle:
+    """The bundle last trained in this session on the exports in ``folder`` with
+    ``settings``; trained and saved now when there is none."""
+    path = spark.conf.get(_registry_key(folder, settings), None)
+    return load_bundle(spark, path) if path else train_bundle(spark, folder, settings)
+
+
 def split_metrics(scored: DataFrame) -> DataFrame:
     """Per split: rows, log loss, accuracy and ROC AUC."""
     parts = []
@@ -71,7 +95,7 @@ def sequence_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_churn_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    b = train_bundle(spark, folder)
+    b = saved_bundle(spark, folder)
     return CM.probability_of_churn(b.model, b.sequences, DEFAULTS.max_len).select(
         "membership_id", "label", "probability"
     )
@@ -80,7 +104,7 @@ def score_churn_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def persist_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score with the trained model, reload the saved bundle in a new session and score
     again; the settings read back must be unchanged."""
-    b = train_bundle(spark, folder)
+    b = saved_bundle(spark, folder)
     before = CM.probability_of_churn(b.model, b.sequences, DEFAULTS.max_len).select(
         "membership_id", F.col("probability").alias("before")
     )
@@ -100,14 +124,14 @@ def persist_churn_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_importance(spark: SparkSession, folder: str) -> DataFrame:
-    b = train_bundle(spark, folder)
+    b = saved_bundle(spark, folder)
     rows = CM.event_importance(b.model, DEFAULTS.max_len)
     return spark.createDataFrame(rows, "event_type string, importance double").orderBy("importance")
 
 
 def learning_curves(spark: SparkSession, folder: str, iterations=(1, 2, 4, 8, 16, 32, 64)) -> DataFrame:
     """Loss, accuracy and AUC on both splits after growing iteration budgets."""
-    b = train_bundle(spark, folder)
+    b = saved_bundle(spark, folder)
     out = None
     for it in iterations:
         model = CM.train_classifier(b.sequences.filter(F.col("split") == "train"), DEFAULTS, max_iter=it)
@@ -129,7 +153,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def churn_request_scoring(spark: SparkSession, folder: str, bundle_path: str | None = None) -> DataFrame:
     """Score each distinct request's events as sent with a saved bundle (trained from the
     membership exports in ``folder`` when no bundle is given)."""
-    path = bundle_path or train_bundle(spark, folder).path
+    path = bundle_path or saved_bundle(spark, folder).path
     model, gap_range, meta = CM.load_model(spark, path)
     reqs = distinct_requests(read_table(spark, folder, "score_requests"))
     scored = CM.score_requests(model, reqs, gap_range, meta["max_len"])
@@ -139,7 +163,7 @@ def churn_request_scoring(spark: SparkSession, folder: str, bundle_path: str | N
 def score_active_members(spark: SparkSession, folder: str, bundle_path: str | None = None) -> DataFrame:
     """Score every member whose last event is not a churn event on the last ``max_len``
     events of the full history (no censoring), with the saved gap range; writes the table."""
-    path = bundle_path or train_bundle(spark, folder).path
+    path = bundle_path or saved_bundle(spark, folder).path
     model, gap_range, meta = CM.load_model(spark, path)
     ann = H.annotate_histories(member_events(spark, folder), DEFAULTS.bucket_seconds)
     active = ann.filter(F.col("status") == "active").withColumn(

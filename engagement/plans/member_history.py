@@ -224,9 +224,11 @@ def member_timelines(spark: SparkSession, folder: str) -> DataFrame:
     The output is one array per member by definition, so a member's history is collected in
     one task; sequence jobs use ``tail_sequences`` instead, which never does that.
     """
-    ev = member_events(spark, folder).dropDuplicates(["source", "line_no"])
+    # Copies of a line are identical structs, so the set drops them inside the one
+    # member-keyed aggregation (also on the map side) instead of a separate shuffle.
+    ev = member_events(spark, folder)
     grouped = ev.groupBy("membership_id").agg(
-        F.sort_array(F.collect_list(H.last_event_struct())).alias("_evs")
+        F.sort_array(F.collect_set(H.last_event_struct())).alias("_evs")
     )
     return grouped.select(
         "membership_id",
