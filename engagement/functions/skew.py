@@ -27,10 +27,15 @@ def heavy_keys(
     max_keys: int = MAX_HEAVY_KEYS,
     min_rows: int = MIN_HEAVY_ROWS,
 ) -> DataFrame:
-    """Keys of ``counts`` holding at least ``max(min_rows, total / max_keys)`` rows."""
+    """Keys of ``counts`` holding at least ``max(min_rows, total / max_keys)`` rows.
+
+    At most ``max_keys`` keys can pass the threshold, so the list is collected and held as
+    a local table: the joins that route by it never recount the rows, know its size, and
+    learn whether it is empty without running a job."""
     total = counts.agg(F.sum(n_col)).first()[0] or 0
     threshold = max(min_rows, math.ceil(total / max_keys))
-    return counts.filter(F.col(n_col) >= threshold).select(*keys)
+    heavy = counts.filter(F.col(n_col) >= threshold).select(*keys)
+    return counts.sparkSession.createDataFrame(heavy.collect(), heavy.schema)
 
 
 def split_join(
@@ -41,6 +46,8 @@ def split_join(
     ``small`` must hold at most one row per key, so its heavy part is no larger than
     ``heavy`` itself. ``how`` is one of inner, left, left_semi, left_anti.
     """
+    if heavy.isEmpty():
+        return big.join(small, keys, how)
     hk = F.broadcast(heavy)
     hot_big = big.join(hk, keys, "left_semi")
     cold_big = big.join(hk, keys, "left_anti")
@@ -68,10 +75,12 @@ def rank_within(
     task each, are ranked by a distributed global rank over ``keys + order`` and shifted by
     the first rank of their group.
     """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    if heavy.isEmpty():
+        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     hk = F.broadcast(heavy.select(*keys))
     cold = df.join(hk, keys, "left_anti")
     hot = df.join(hk, keys, "left_semi")
-    w = Window.partitionBy(*keys).orderBy(*order)
     cold = cold.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     ranked = global_rank(hot, [*keys, *order], name="_rw_g")
     starts = ranked.groupBy(*keys).agg(F.min("_rw_g").alias("_rw_s"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagement.functions.storage import new_run_dir
+from engagement.operators import alternating as AL
 from engagement.operators import embeddings as EM
 from engagement.operators import features as FT
 from engagement.operators import interactions as I
@@ -141,31 +142,37 @@ def fit_id_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_validation_model(spark: SparkSession, folder: str, ctx: Context | None = None) -> DataFrame:
-    """Epochs of alternating least squares on the training split; each epoch's state is the
-    same seeded fit run for that many sweeps. Stops once the last ``patience`` epochs are
-    all no better than the best before them, and saves the best state's factors."""
+    """Epochs of alternating least squares on the training split, each one sweep that
+    continues from the factors the epoch before wrote. Stops once the last ``patience``
+    epochs are all no better than the best before them, and saves the best state's
+    factors under ``validation_best``."""
     ctx = ctx or prepare_context(spark, folder)
     s = ctx.settings
     train, val = split_interactions(ctx)
     train_pairs = sample_pairs(ctx, train, "pairs_train")
     val_pairs = sample_pairs(ctx, val, "pairs_val")
+    heavy_users = I.key_stats(train_pairs, "user_idx").heavy
+    heavy_items = I.key_stats(train_pairs, "item_idx").heavy
+    both = train_pairs.withColumn("val", F.lit(False)).unionByName(val_pairs.withColumn("val", F.lit(True)))
+    items = AL.initial_vectors(train_pairs.select("item_idx").distinct(), "item_idx", s.rank, s.seed)
     history: list[tuple[int, float | None, float | None]] = []
-    best, best_epoch, best_model = None, None, None
+    best, best_dir = None, None
     for epoch in range(1, s.max_epochs + 1):
-        model = EM.fit_id_embeddings(train_pairs, s.rank, epoch, s.reg_param, s.seed)
-        tl, vl = EM.pair_mse(model, train_pairs), EM.pair_mse(model, val_pairs)
+        state = f"{ctx.out}/validation_epochs/{epoch}"
+        _, items, losses = AL.sweep(both, items, s.rank, s.reg_param, heavy_users, heavy_items, state)
+        tl, vl = losses["train"], losses["val"]
         history.append((epoch, tl, vl))
         if vl is not None and (best is None or vl < best):
-            best, best_epoch, best_model = vl, epoch, model
+            best, best_dir = vl, state
         if epoch > s.patience:
             earlier = [h[2] for h in history[: epoch - s.patience] if h[2] is not None]
             recent = [h[2] for h in history[epoch - s.patience:]]
             if earlier and all(r is not None and r >= min(earlier) for r in recent):
                 break
-    if best_model is not None:
-        u, i = EM.factor_table(best_model)
-        u.write.parquet(f"{ctx.out}/validation_best/user_factors")
-        i.write.parquet(f"{ctx.out}/validation_best/item_factors")
+    if best_dir is not None:
+        for side in ("user", "item"):
+            spark.read.parquet(f"{best_dir}/{side}s/vectors").select(f"{side}_idx", "vec").write.parquet(
+                f"{ctx.out}/validation_best/{side}_factors")
     return spark.createDataFrame(history, "epoch int, train_loss double, val_loss double")
 
 
