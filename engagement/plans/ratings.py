@@ -195,6 +195,9 @@ def prepare_tables(
     ``item_attributes`` and ``interactions`` under ``out`` and returns the interactions read back."""
     out = out or new_run_dir(spark, "prepare_interactions")
     prep = filtered(spark, folder, settings)
+    # The kept rows feed both indexes and the index join: filtered once, read three times.
+    prep.inter.write.parquet(f"{out}/kept")
+    prep = Prepared(spark.read.parquet(f"{out}/kept"), prep.heavy_users, prep.heavy_items)
     users, items = entity_indexes(prep)
     users.write.parquet(f"{out}/user_index")
     items.write.parquet(f"{out}/item_index")

@@ -154,12 +154,15 @@ def train_validation_model(spark: SparkSession, folder: str, ctx: Context | None
     heavy_users = I.key_stats(train_pairs, "user_idx").heavy
     heavy_items = I.key_stats(train_pairs, "item_idx").heavy
     both = train_pairs.withColumn("val", F.lit(False)).unionByName(val_pairs.withColumn("val", F.lit(True)))
+    partitions = AL.solve_partitions(both.count())
     items = AL.initial_vectors(train_pairs.select("item_idx").distinct(), "item_idx", s.rank, s.seed)
     history: list[tuple[int, float | None, float | None]] = []
     best, best_dir = None, None
     for epoch in range(1, s.max_epochs + 1):
         state = f"{ctx.out}/validation_epochs/{epoch}"
-        _, items, losses = AL.sweep(both, items, s.rank, s.reg_param, heavy_users, heavy_items, state)
+        _, items, losses = AL.sweep(
+            both, items, s.rank, s.reg_param, heavy_users, heavy_items, state, partitions=partitions
+        )
         tl, vl = losses["train"], losses["val"]
         history.append((epoch, tl, vl))
         if vl is not None and (best is None or vl < best):
