@@ -143,9 +143,10 @@ def fit_id_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_validation_model(spark: SparkSession, folder: str, ctx: Context | None = None) -> DataFrame:
     """Epochs of alternating least squares on the training split, each one sweep that
-    continues from the factors the epoch before wrote. Stops once the last ``patience``
-    epochs are all no better than the best before them, and saves the best state's
-    factors under ``validation_best``."""
+    continues from the item vectors the epoch before wrote. Stops once the last
+    ``patience`` epochs are all no better than the best before them, and saves the best
+    epoch's factors under ``validation_best`` (its users solved again from the item
+    vectors that epoch started from)."""
     ctx = ctx or prepare_context(spark, folder)
     s = ctx.settings
     train, val = split_interactions(ctx)
@@ -155,9 +156,12 @@ def train_validation_model(spark: SparkSession, folder: str, ctx: Context | None
     heavy_items = I.key_stats(train_pairs, "item_idx").heavy
     both = train_pairs.withColumn("val", F.lit(False)).unionByName(val_pairs.withColumn("val", F.lit(True)))
     partitions = AL.solve_partitions(both.count())
-    items = AL.initial_vectors(train_pairs.select("item_idx").distinct(), "item_idx", s.rank, s.seed)
+    start = f"{ctx.out}/validation_epochs/0"
+    AL.initial_vectors(train_pairs.select("item_idx").distinct(), "item_idx", s.rank, s.seed).write.parquet(
+        f"{start}/items/vectors")
+    items = spark.read.parquet(f"{start}/items/vectors")
     history: list[tuple[int, float | None, float | None]] = []
-    best, best_dir = None, None
+    best, best_epoch = None, None
     for epoch in range(1, s.max_epochs + 1):
         state = f"{ctx.out}/validation_epochs/{epoch}"
         _, items, losses = AL.sweep(
@@ -166,16 +170,22 @@ def train_validation_model(spark: SparkSession, folder: str, ctx: Context | None
         tl, vl = losses["train"], losses["val"]
         history.append((epoch, tl, vl))
         if vl is not None and (best is None or vl < best):
-            best, best_dir = vl, state
+            best, best_epoch = vl, epoch
         if epoch > s.patience:
             earlier = [h[2] for h in history[: epoch - s.patience] if h[2] is not None]
             recent = [h[2] for h in history[epoch - s.patience:]]
             if earlier and all(r is not None and r >= min(earlier) for r in recent):
                 break
-    if best_dir is not None:
-        for side in ("user", "item"):
-            spark.read.parquet(f"{best_dir}/{side}s/vectors").select(f"{side}_idx", "vec").write.parquet(
-                f"{ctx.out}/validation_best/{side}_factors")
+    if best_epoch is not None:
+        saved = f"{ctx.out}/validation_best"
+        before = spark.read.parquet(f"{ctx.out}/validation_epochs/{best_epoch - 1}/items/vectors")
+        users = AL.users_from(
+            both, before, s.rank, s.reg_param, heavy_users, heavy_items, f"{saved}/solve", partitions=partitions,
+            write=False,
+        )
+        users.select("user_idx", "vec").write.parquet(f"{saved}/user_factors")
+        best_items = spark.read.parquet(f"{ctx.out}/validation_epochs/{best_epoch}/items/vectors")
+        best_items.select("item_idx", "vec").write.parquet(f"{saved}/item_factors")
     return spark.createDataFrame(history, "epoch int, train_loss double, val_loss double")
 
 
