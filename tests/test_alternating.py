@@ -68,8 +68,10 @@ def as_dict(df, key):
     return {r[key]: np.array(r["vec"]) for r in df.collect()}
 
 
-@pytest.mark.parametrize("min_rows", [10**9, 20])
-def test_sweep_equals_numpy(spark, pairs, min_rows):
+@pytest.mark.parametrize("min_rows,chunk_doubles", [(10**9, AL.CHUNK_DOUBLES), (20, AL.CHUNK_DOUBLES), (10**9, 1)])
+def test_sweep_equals_numpy(spark, pairs, min_rows, chunk_doubles, monkeypatch):
+    # A tiny chunk budget (64 rows) makes keys run across chunk edges inside a task.
+    monkeypatch.setattr(AL, "CHUNK_DOUBLES", chunk_doubles)
     user_counts = pairs.filter(~F.col("val")).groupBy("user_idx").agg(F.count(F.lit(1)).alias("n"))
     item_counts = pairs.filter(~F.col("val")).groupBy("item_idx").agg(F.count(F.lit(1)).alias("n"))
     heavy_users = heavy_keys(user_counts, ["user_idx"], min_rows=min_rows)
@@ -78,7 +80,7 @@ def test_sweep_equals_numpy(spark, pairs, min_rows):
         assert 0 in {r[0] for r in heavy_users.collect()} and 0 in {r[0] for r in heavy_items.collect()}
     start = AL.initial_vectors(pairs.select("item_idx").distinct(), "item_idx", RANK, seed=1)
     out = new_run_dir(spark, "als-test")
-    users, items, losses = AL.sweep(pairs, start, RANK, REG, heavy_users, heavy_items, out, salts=4)
+    users, items, losses = AL.sweep(pairs, start, RANK, REG, heavy_users, heavy_items, out, salts=4, partitions=2)
     want_users, want_items, want_losses = brute_sweep(pairs.toPandas(), as_dict(start, "item_idx"))
     got_users, got_items = as_dict(users, "user_idx"), as_dict(items, "item_idx")
     assert set(got_users) == set(want_users) and set(got_items) == set(want_items)
@@ -102,7 +104,7 @@ def test_initial_vectors_are_seeded_unit_vectors(spark, pairs):
 def test_hot_routes_equal_plain_joins(spark):
     rows = [(0, i) for i in range(50)] + [(k, 100 + k) for k in range(1, 6)] + [(None, 7), (3, 8)]
     big = spark.createDataFrame(rows, "k int, v int")
-    small = spark.createDataFrame([(0, "a"), (2, "b"), (3, "c"), (3, "c2")][:3], "k int, s string")
+    small = spark.createDataFrame([(0, "a"), (2, "b"), (3, "c")], "k int, s string")
     counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     heavy = heavy_keys(counts, ["k"], min_rows=10)
     assert [r[0] for r in heavy.collect()] == [0]
