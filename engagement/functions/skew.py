@@ -10,6 +10,7 @@ their rows through a broadcast join while the remaining keys shuffle as usual.
 from __future__ import annotations
 
 import math
+import weakref
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,14 @@ from engagement.functions.ranking import global_rank
 MAX_HEAVY_KEYS = 10_000
 MIN_HEAVY_ROWS = 100_000
 
+# Heavy-key lists known to be empty when they were collected; asking Spark again would
+# run a job for every routed join.
+_KNOWN_EMPTY: weakref.WeakSet = weakref.WeakSet()
+
+
+def has_no_keys(heavy: DataFrame) -> bool:
+    return heavy in _KNOWN_EMPTY or heavy.isEmpty()
+
 
 def heavy_keys(
     counts: DataFrame,
@@ -35,7 +44,11 @@ def heavy_keys(
     total = counts.agg(F.sum(n_col)).first()[0] or 0
     threshold = max(min_rows, math.ceil(total / max_keys))
     heavy = counts.filter(F.col(n_col) >= threshold).select(*keys)
-    return counts.sparkSession.createDataFrame(heavy.collect(), heavy.schema)
+    rows = heavy.collect()
+    table = counts.sparkSession.createDataFrame(rows, heavy.schema)
+    if not rows:
+        _KNOWN_EMPTY.add(table)
+    return table
 
 
 def split_join(
@@ -46,7 +59,7 @@ def split_join(
     ``small`` must hold at most one row per key, so its heavy part is no larger than
     ``heavy`` itself. ``how`` is one of inner, left, left_semi, left_anti.
     """
-    if heavy.isEmpty():
+    if has_no_keys(heavy):
         return big.join(small, keys, how)
     hk = F.broadcast(heavy)
     hot_big = big.join(hk, keys, "left_semi")
@@ -76,7 +89,7 @@ def rank_within(
     the first rank of their group.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    if heavy.isEmpty():
+    if has_no_keys(heavy):
         return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     hk = F.broadcast(heavy.select(*keys))
     cold = df.join(hk, keys, "left_anti")
