@@ -155,7 +155,7 @@ def train_validation_model(spark: SparkSession, folder: str, ctx: Context | None
     heavy_users = I.key_stats(train_pairs, "user_idx").heavy
     heavy_items = I.key_stats(train_pairs, "item_idx").heavy
     both = train_pairs.withColumn("val", F.lit(False)).unionByName(val_pairs.withColumn("val", F.lit(True)))
-    partitions = AL.solve_partitions(both.count())
+    partitions = AL.solve_partitions(both.count(), spark.sparkContext.defaultParallelism)
     start = f"{ctx.out}/validation_epochs/0"
     AL.initial_vectors(train_pairs.select("item_idx").distinct(), "item_idx", s.rank, s.seed).write.parquet(
         f"{start}/items/vectors")
