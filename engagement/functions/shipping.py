@@ -1,19 +1,19 @@
 """Making this package importable by Python workers.
 
 Arrow UDFs (``applyInPandas``, ``mapInPandas``) run functions of this package on the
-executors. Unless the package is installed there, it is zipped once per session into the
-shared folder and added with ``addPyFile``, the programmatic form of ``--py-files``.
+executors. The package is zipped once per session on the machine of the Spark driver and
+added with ``addPyFile``, the programmatic form of ``--py-files``: Spark itself serves the
+file to the executors, so this works whatever storage the cluster uses.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
 
-from engagement.functions.storage import new_run_dir
-
 _FLAG = "spark.engagement.shippedPyFile"
 _PACKAGE_DIR = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -21,12 +21,7 @@ _PACKAGE_DIR = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 def ship_package(spark: SparkSession) -> None:
     if spark.conf.get(_FLAG, None):
         return
-    folder = new_run_dir(spark, "pyfiles")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
-        raise RuntimeError("install the engagement package on the executors or pass it with --py-files")
-    os.makedirs(local, exist_ok=True)
-    target = os.path.join(local, "engagement.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="engagement-"), "engagement.zip")
     root = os.path.dirname(_PACKAGE_DIR)
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(_PACKAGE_DIR):
