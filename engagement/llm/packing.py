@@ -22,8 +22,8 @@ from engagement.llm.tokens import token_pieces, tokenizer_definition
 
 CAPACITY = 4096
 #: Groups of large lengths, and the share of the capacity up to which a length is small.
-GROUPS = 48
-SMALL = 1 / 8
+GROUPS = 24
+SMALL = 1 / 3
 
 #: A run of equal sequences: the lengths in each, and how many there are.
 Run = tuple[tuple[int, ...], int]
