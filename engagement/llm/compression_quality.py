@@ -108,6 +108,17 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return text_pass(docs.select("doc_id", "text"), score, f"doc_id {kind}, score double")
 
 
+def good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose texts score at least ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        for batch in batches:
+            yield batch[apply_logistic(compression_features(utf8(batch["text"]), shared.value), shared.value.weights) >= threshold]
+
+    return text_pass(docs, keep, docs.schema)
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents with a quality label, outside the held-out fifth. The labels are narrowed to
     the sample that learning uses before they meet the texts, so the join stays small."""

@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from engagement.functions.shipping import ship_package
 
 
-def text_pass(docs: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+def text_pass(docs: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str | StructType) -> DataFrame:
     """``mapInPandas`` with this package on the executors' import path. Nothing is shuffled,
     each task holds one batch at a time, and a lost task is simply run again."""
     ship_package(docs.sparkSession)
