@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +30,41 @@ def collect_bits(members: DataFrame, column: str, size: int) -> np.ndarray:
 
 def has_bit(packed: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (packed[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
+
+
+_SLICE = 1 << 16
+
+
+def pack_counts(cells: np.ndarray) -> pd.DataFrame:
+    """``slice, offsets``: the cells (with repeats) that a task counted, in short rows. A cell
+    that was counted more than twice is listed twice."""
+    cells = np.sort(cells)
+    keep = np.ones(len(cells), dtype=bool)
+    keep[2:] = cells[2:] != cells[:-2]
+    cells = cells[keep]
+    at = np.flatnonzero(np.diff(cells // _SLICE, prepend=-1))
+    parts = np.split((cells % _SLICE).astype(np.uint16), at[1:]) if len(at) else []
+    return pd.DataFrame({"slice": cells[at] // _SLICE, "offsets": [p.tobytes() for p in parts]})
+
+
+def counted_twice(packed: DataFrame, size: int) -> np.ndarray:
+    """Which of ``size`` cells all tasks together counted at least twice, eight to a byte.
+
+    Each slice of the cells is merged in one task, row by row, in memory that does not grow
+    with the rows. At most ``size`` bits reach the driver.
+    """
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        once: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for place, offsets in zip(batch["slice"], batch["offsets"]):
+                seen = once.setdefault(place, np.zeros(_SLICE, dtype=np.uint8))
+                offsets = np.frombuffer(offsets, dtype=np.uint16)
+                seen[:] = np.minimum(seen + np.bincount(offsets, minlength=_SLICE), 2)
+        yield pd.DataFrame({"slice": once.keys(), "bits": [np.packbits(s > 1, bitorder="little").tobytes() for s in once.values()]})
+
+    bits = np.zeros(-(-size // _SLICE) * _SLICE // 8, dtype=np.uint8)
+    for row in packed.repartition("slice").mapInPandas(merge, "slice long, bits binary").toLocalIterator():
+        start = row["slice"] * _SLICE // 8
+        bits[start : start + _SLICE // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits

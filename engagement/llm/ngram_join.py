@@ -1,6 +1,7 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
-N-grams are ordered from rare to common. Two sets that are similar enough share one of their
+N-grams are ordered from rare to common: those that a sketch of the whole corpus shows to be
+unique come first. Two sets that are similar enough share one of their
 first n-grams (their prefixes), so only sets that meet there are compared, and only when their
 sizes, the place of the shared n-gram and the spread of the rest allow it. Every pair is
 verified once.
@@ -21,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagement.functions.storage import cut_lineage
-from engagement.llm.bit_sets import collect_bits, has_bit
+from engagement.llm.bit_sets import collect_bits, counted_twice, has_bit, pack_counts
 from engagement.llm.components import connected_components
 from engagement.llm.text_pass import text_pass, utf8
 from engagement.llm.word_hashes import hash_runs, hash_words, text_blocks
 
-#: Cells of the frequency sketch that orders n-grams, and bits of the sets that narrow passes.
-ORDER_CELLS = 1 << 17
+#: Cells of the sketch that tells unique n-grams, and bits of the set that picks documents.
+SKETCH_CELLS = 1 << 28
 FILTER_BITS = 1 << 26
 #: Sets of one family that are compared in one task; a larger family is cut into blocks, and
 #: every pair of blocks is a task.
@@ -51,28 +52,26 @@ def _ngrams(texts: list[bytes], n: int) -> list[np.ndarray]:
     return out
 
 
-def frequency_levels(docs: DataFrame, n: int) -> np.ndarray:
-    """How common the n-grams of each sketch cell are, in half powers of two."""
+def repeated_ngrams(docs: DataFrame, n: int) -> np.ndarray:
+    """One bit for each sketch cell: whether its n-grams occur in two texts or more. N-grams of
+    other cells are unique for certain."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells = np.zeros(ORDER_CELLS, dtype=np.int64)
         for batch in batches:
             for _, texts in text_blocks(utf8(batch["text"]), _BLOCK):
-                every = np.concatenate(_ngrams(texts, n))
-                cells += np.bincount((every % np.uint64(ORDER_CELLS)).astype(np.int64), minlength=ORDER_CELLS)
-        used = np.flatnonzero(cells)
-        yield pd.DataFrame({"cell": used, "n": cells[used]})
+                yield pack_counts(_cell(np.concatenate(_ngrams(texts, n))))
 
-    counted = text_pass(docs.select("text"), count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    levels = np.zeros(ORDER_CELLS, dtype=np.uint64)
-    levels[counted["cell"]] = np.round(2 * np.log2(counted["n"] + 1))
-    return levels
+    return counted_twice(text_pass(docs.select("text"), count, "slice long, offsets binary"), SKETCH_CELLS)
 
 
-def _ordered(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """N-grams as sorted longs, rare ones first: the level in the top byte, then the hash."""
-    keys = (levels[grams % np.uint64(ORDER_CELLS)] << np.uint64(55)) | (grams >> np.uint64(9))
-    return np.sort(keys).view(np.int64)
+def _cell(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(20)).astype(np.int64) % SKETCH_CELLS
+
+
+def _ordered(grams: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """N-grams as sorted longs of 62 bits of hash, those that are certainly unique first."""
+    common = has_bit(repeated, _cell(grams)).astype(np.uint64)
+    return np.sort((common << np.uint64(62)) | (grams >> np.uint64(2))).view(np.int64)
 
 
 def _set_id(ordered: np.ndarray) -> int:
@@ -82,56 +81,39 @@ def _set_id(ordered: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mixed * mixed + (mixed >> np.uint64(29))).view(np.int64)) if len(values) else 0
 
 
-def prefixes(docs: DataFrame, levels: np.ndarray, n: int, percent: int) -> DataFrame:
-    """``doc_id, set_id, size, prefix`` of every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+def prefixes(docs: DataFrame, repeated: np.ndarray, n: int, percent: int) -> DataFrame:
+    """``doc_id, set_id, size, place, prefix`` of every document. The prefix leaves out n-grams
+    that are certainly unique, since no other set can share them; ``place`` is where the rest
+    starts."""
+    shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, texts in text_blocks(utf8(batch["text"]), _BLOCK):
                 sets = [_ordered(g, shared.value) for g in _ngrams(texts, n)]
+                ends = [len(s) + (-percent * len(s)) // 100 + 1 if len(s) else 0 for s in sets]
+                places = [min(int(np.searchsorted(s, 1 << 62)), end) for s, end in zip(sets, ends)]
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[first : first + len(texts)].to_numpy(),
                     "set_id": [_set_id(s) for s in sets],
                     "size": [len(s) for s in sets],
-                    "prefix": [s[: len(s) + (-percent * len(s)) // 100 + 1] if len(s) else s for s in sets],
+                    "place": places,
+                    "prefix": [s[a:b] for s, a, b in zip(sets, places, ends)],
                 })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return text_pass(docs.select("doc_id", "text"), each, f"doc_id {kind}, set_id long, size int, prefix array<long>")
-
-
-def _bit(values: np.ndarray) -> np.ndarray:
-    return (values.view(np.uint64) % np.uint64(FILTER_BITS)).astype(np.int64)
+    return text_pass(
+        docs.select("doc_id", "text"), each, f"doc_id {kind}, set_id long, size int, place int, prefix array<long>"
+    )
 
 
 def shared_prefixes(found: DataFrame) -> DataFrame:
     """``gram, set_id, size, place, hub`` for prefix n-grams that different sets share; the hub
-    is the least of these sets. A bit set of shared n-grams drops most others before a join."""
-    grams = found.select(F.explode("prefix").alias("gram"), "set_id")
-    hubs = grams.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("_last"))
-    hubs = cut_lineage(hubs.where("hub < _last").select("gram", "hub"))
-    # pmod of a signed long differs from the unsigned remainder, but not for powers of two.
-    bits = found.sparkSession.sparkContext.broadcast(
-        collect_bits(hubs.select(F.pmod("gram", F.lit(FILTER_BITS)).alias("bit")), "bit", FILTER_BITS)
-    )
-
-    def narrow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sizes = batch["prefix"].map(len).to_numpy()
-            if not sizes.sum():
-                continue
-            gram = np.concatenate(batch["prefix"].to_numpy()).astype(np.int64)
-            keep = has_bit(bits.value, _bit(gram))
-            of = np.repeat(np.arange(len(batch)), sizes)
-            place = np.arange(len(gram)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            yield pd.DataFrame({
-                "gram": gram[keep], "set_id": batch["set_id"].to_numpy()[of[keep]],
-                "size": batch["size"].to_numpy()[of[keep]], "place": place[keep].astype(np.int32),
-            })
-
-    narrowed = text_pass(found.select("set_id", "size", "prefix"), narrow, "gram long, set_id long, size int, place int")
-    return cut_lineage(narrowed.distinct().join(hubs, "gram"))
+    is the least of these sets."""
+    grams = found.select("set_id", "size", F.col("place").alias("_first"), F.posexplode("prefix").alias("_at", "gram"))
+    hubs = grams.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("_last")).where("hub < _last")
+    rows = grams.select("gram", "set_id", "size", (F.col("_first") + F.col("_at")).alias("place")).distinct()
+    return cut_lineage(rows.join(hubs.select("gram", "hub"), "gram"))
 
 
 def families(shared: DataFrame) -> DataFrame:
@@ -142,12 +124,13 @@ def families(shared: DataFrame) -> DataFrame:
     return cut_lineage(shared.select("gram", "set_id").join(least, "gram").groupBy("set_id").agg(F.min("family").alias("family")))
 
 
-def full_sets(docs: DataFrame, found: DataFrame, wanted: DataFrame, levels: np.ndarray, n: int) -> DataFrame:
-    """``set_id, grams`` (sorted longs as bytes) of the wanted sets, each from one document."""
+def full_sets(docs: DataFrame, found: DataFrame, wanted: DataFrame, repeated: np.ndarray, n: int) -> DataFrame:
+    """``set_id, grams, family`` (sorted longs as bytes) of the wanted sets, each from the
+    documents of one id; rows that repeat an id may repeat a set."""
     first = found.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted.select("set_id"), "set_id", "left_semi")
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     bits = collect_bits(first.select(bit.alias("bit")), "bit", FILTER_BITS)
-    shared = docs.sparkSession.sparkContext.broadcast((bits, levels))
+    shared = docs.sparkSession.sparkContext.broadcast((bits, repeated))
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -157,7 +140,7 @@ def full_sets(docs: DataFrame, found: DataFrame, wanted: DataFrame, levels: np.n
                 yield pd.DataFrame({"set_id": [_set_id(s) for s in sets], "grams": [s.tobytes() for s in sets]})
 
     sets = text_pass(docs.select("text", bit.alias("bit")), each, "set_id long, grams binary")
-    return cut_lineage(sets.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
+    return cut_lineage(sets.join(wanted, "set_id"))
 
 
 def _similar(overlap: np.ndarray, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
@@ -211,7 +194,7 @@ def links_within(members: DataFrame, percent: int) -> DataFrame:
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("set_id")
+        group = group.sort_values("set_id").drop_duplicates("set_id")
         sets = [np.frombuffer(g, dtype=np.int64) for g in group["grams"]]
         ids = group["set_id"].to_numpy()
         links = family_links(sets, (group["own"] == group["low"]).to_numpy(), (group["own"] == group["high"]).to_numpy(), percent)
@@ -269,12 +252,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     or more. Null and blank texts have no n-grams and link with nothing. Rows that repeat an id
     are documents of their own.
     """
-    levels = frequency_levels(docs, n)
-    found = cut_lineage(prefixes(docs, levels, n, percent))
+    repeated = repeated_ngrams(docs, n)
+    found = cut_lineage(prefixes(docs, repeated, n, percent))
     shared = shared_prefixes(found.where("size > 0"))
     family = families(shared)
-    sets = full_sets(docs, found.select("doc_id", "set_id"), family, levels, n)
-    links = links_within(sets.join(family, "set_id"), percent).unionByName(links_across(shared, family, sets, percent))
+    sets = full_sets(docs, found.select("doc_id", "set_id"), family, repeated, n)
+    links = links_within(sets, percent).unionByName(links_across(shared, family, sets, percent))
     roots = connected_components(links)
     firsts = found.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("_first"))
     rooted = firsts.join(roots, F.col("set_id") == F.col("node"), "left").select("set_id", "_first", F.coalesce("root", "set_id").alias("_root"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from engagement.llm.bit_sets import collect_bits, has_bit
+from engagement.llm.bit_sets import counted_twice, has_bit, pack_counts
 from engagement.llm.text_pass import text_pass, utf8
 from engagement.llm.word_hashes import hash_runs, hash_words, starts_inside, text_blocks
 
@@ -70,11 +70,9 @@ def repeated_cells(docs: DataFrame, window: int, cells: int) -> np.ndarray:
                 span = window - ANCHOR + 1
                 reach = _sliding(np.where(inside, least, 0)[::-1], span, np.maximum)[::-1]
                 anchors = grams[reach == grams]
-                cell, n = np.unique(np.concatenate(_cells(anchors, cells)), return_counts=True)
-                yield pd.DataFrame({"cell": cell, "n": np.minimum(n, 2).astype(np.int8)})
+                yield pack_counts(np.concatenate(_cells(anchors, cells)))
 
-    counted = text_pass(docs.select("text"), sketch, "cell long, n byte").groupBy("cell").agg(F.sum("n").alias("n"))
-    return collect_bits(counted.where("n > 1"), "cell", 2 * cells)
+    return counted_twice(text_pass(docs.select("text"), sketch, "slice long, offsets binary"), 2 * cells)
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW, cells: int = SKETCH_CELLS) -> DataFrame:
