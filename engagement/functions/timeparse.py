@@ -43,3 +43,9 @@ def parse_date_text(text: Column) -> Column:
 def has_single_space_before_hour(text: Column) -> Column:
     """True when the date and the hour are separated by exactly one space."""
     return text.rlike(r"^\S+ \S")
+
+
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Whole seconds from one wall-clock time to another, truncated toward zero. The session
+    time zone has no part in it, so a clock change adds or removes nothing."""
+    return (later - earlier).cast("interval second").cast("long")

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagement.functions.timeparse import seconds_between
 from engagement.functions.storage import cut_lineage
 from engagement.settings import CUTOFF_FLOOR, EVENT_CODES, SOURCE_RANK
 
@@ -174,7 +175,7 @@ def annotate_histories(
 
 def gap_seconds(ts: Column, prev_ts: Column) -> Column:
     """Whole seconds since the previous event, truncated toward zero; 0 for the first."""
-    return F.coalesce(F.timestamp_diff("SECOND", prev_ts, ts), F.lit(0)).cast("long")
+    return F.coalesce(seconds_between(prev_ts, ts), F.lit(0)).cast("long")
 
 
 def censor_histories(annotated: DataFrame) -> DataFrame:

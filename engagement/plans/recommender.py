@@ -76,11 +76,10 @@ def epoch_pairs(ctx: Context, inter: DataFrame, epoch: int, known: DataFrame | N
 
 
 def sample_pairs(ctx: Context, inter: DataFrame, name: str, known: DataFrame | None = None) -> DataFrame:
-    """``sample_epochs`` epochs of batches, written once so every fit sees the same rows."""
-    parts = [epoch_pairs(ctx, inter, e, known).withColumn("epoch", F.lit(e)) for e in range(ctx.settings.sample_epochs)]
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
+    """Every interaction and as many negatives as the settings ask for, written once so that
+    every fit sees the same rows."""
+    c = ctx.settings
+    df = S.fitting_pairs(inter, ctx.n_items, ctx.priors, c.seed, c.negative_fraction, c.integer_targets, known)
     df.write.parquet(f"{ctx.out}/{name}")
     return _scaled(ctx.spark.read.parquet(f"{ctx.out}/{name}"), ctx.settings)
 
@@ -134,7 +133,7 @@ def fit_id_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     ctx = prepare_context(spark, folder)
     s = ctx.settings
     pairs = sample_pairs(ctx, ctx.inter, "pairs_all")
-    model = EM.fit_id_embeddings(pairs, s.rank, 10, s.reg_param, s.seed)
+    model = EM.fit_id_embeddings(pairs, s.rank, s.max_epochs, s.reg_param, s.seed)
     u, i = EM.factor_table(model)
     return u.select(F.lit("user").alias("kind"), F.col("user_idx").alias("idx"), "vec").unionByName(
         i.select(F.lit("item").alias("kind"), F.col("item_idx").alias("idx"), "vec")

@@ -53,7 +53,6 @@ class RecommenderSettings:
     reg_param: float = 0.05
     max_epochs: int = 100
     patience: int = 5
-    sample_epochs: int = 2
     feature_ridge: float = 1.0
     feature_blend: float = 0.3
     top_n: int = 50
