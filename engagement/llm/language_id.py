@@ -28,6 +28,8 @@ UNSEEN = 1e-5
 MAX_TEXTS = 500
 #: Words whose scores a task remembers.
 _REMEMBERED = 300_000
+#: Words that are scored at once.
+_STEP = 20_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -144,8 +146,8 @@ class _Scorer:
             self.place, self.scores, new = {}, [], list(set().union(*split))
         if new:
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            self.scores.append(score_words(new, self.models))
-            self.scores = [np.concatenate(self.scores)]
+            steps = [score_words(new[k : k + _STEP], self.models) for k in range(0, len(new), _STEP)]
+            self.scores = [np.concatenate([*self.scores, *steps])]
         out = np.zeros((len(texts), len(self.models.languages)))
         for k, words in enumerate(split):
             if words:
