@@ -20,7 +20,7 @@ from engagement.llm.text_pass import text_pass, utf8
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Ends every document.
 END_ID = 1
-_REMEMBERED = 400_000
+_REMEMBERED = 800_000
 #: How the tokenizer splits lower-cased text: contractions, letters, single digits, others.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Words of these characters have one lower-case and one composed form everywhere.
@@ -63,6 +63,7 @@ class WordTokenizer:
         known = self.words
         if len(known) > _REMEMBERED:
             known.clear()
+        if len(self.runs) > _REMEMBERED:
             self.runs.clear()
         for word in set(words).difference(known):
             known[word] = self._word(word)
