@@ -76,6 +76,13 @@ def member_status(events: DataFrame) -> DataFrame:
     )
 
 
+def last_status(events: DataFrame) -> DataFrame:
+    """``membership_id, status``. Copies of a line cannot change the last event, so one
+    aggregation by member is enough."""
+    last = events.groupBy("membership_id").agg(F.max(last_event_struct()).alias("_last"))
+    return last.select("membership_id", status_of(F.col("_last.event_type")).alias("status"))
+
+
 def status_counts(status: DataFrame) -> DataFrame:
     """Members per status; all three statuses appear, with 0 when none has it."""
     spark = status.sparkSession

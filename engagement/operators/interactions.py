@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from engagement.functions.ranking import global_rank
 from engagement.functions.skew import heavy_keys, rank_within, split_join
+from engagement.functions.storage import cut_lineage
 
 
 def scan_rating_interactions(
@@ -125,6 +126,24 @@ def item_priors(inter: DataFrame, key: str = "item_id") -> DataFrame:
     )
 
 
+def item_cooccurrence(inter: DataFrame, block: int = 1000) -> DataFrame:
+    """``item_a, item_b, users``: distinct users with both items, ``item_a < item_b``.
+
+    A user's items are cut into blocks of about ``block``, and each pair of blocks is a join
+    key of its own, so a user with very many items is spread over many tasks.
+    """
+    rated = cut_lineage(inter.select("user_id", "item_id").distinct())
+    blocks = rated.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("long").alias("_blocks"))
+    placed = rated.join(blocks, "user_id").select(
+        "user_id", "item_id", F.pmod(F.xxhash64("item_id"), "_blocks").alias("_own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_other"),
+    )
+    one = placed.select("user_id", F.col("_own").alias("_a"), F.col("_other").alias("_b"), F.col("item_id").alias("item_a"))
+    two = placed.select("user_id", F.col("_other").alias("_a"), F.col("_own").alias("_b"), F.col("item_id").alias("item_b"))
+    both = one.join(two, ["user_id", "_a", "_b"]).where("item_a < item_b")
+    return both.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users"))
+
+
 def items_per_user(inter: DataFrame, item: str = "item_id") -> DataFrame:
     """``user_id, items`` (distinct, sorted) and ``n_items``; pairs are deduplicated first."""
     pairs = inter.select("user_id", item).distinct()

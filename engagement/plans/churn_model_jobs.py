@@ -102,9 +102,9 @@ def score_churn_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def persist_churn_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Score with the trained model, reload the saved bundle in a new session and score
-    again; the settings read back must be unchanged."""
-    b = saved_bundle(spark, folder)
+    """Train and score with the model in memory, reload the saved bundle in a new session and
+    score again; the settings read back must be unchanged."""
+    b = train_bundle(spark, folder)
     before = CM.probability_of_churn(b.model, b.sequences, DEFAULTS.max_len).select(
         "membership_id", F.col("probability").alias("before")
     )

@@ -268,7 +268,7 @@ SELECT last_ts, cutoff FROM member_cutoff
 
 
 def member_status(spark: SparkSession, folder: str) -> DataFrame:
-    return H.member_status(member_events(spark, folder)).select("membership_id", "status")
+    return H.last_status(member_events(spark, folder))
 
 
 MEMBER_STATUS_SQL = MEMBER_EVENTS_SQL + """
@@ -279,7 +279,7 @@ FROM ordered_events
 
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return H.status_counts(H.member_status(member_events(spark, folder)))
+    return H.status_counts(H.last_status(member_events(spark, folder)))
 
 
 STATUS_COUNTS_SQL = MEMBER_EVENTS_SQL + """
@@ -296,7 +296,7 @@ GROUP BY s.status
 
 
 def churn_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return H.churn_labels(H.member_status(member_events(spark, folder)))
+    return H.churn_labels(H.last_status(member_events(spark, folder)))
 
 
 CHURN_LABELS_SQL = MEMBER_EVENTS_SQL + """

@@ -188,12 +188,9 @@ SELECT 'item', i.id, NULL, NULL, g.category, g.difficulty FROM item_index i JOIN
 """
 
 
-def prepare_tables(
-    spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS, out: str | None = None
-) -> tuple[DataFrame, str]:
-    """The full preparation. Writes ``user_index``, ``item_index``, ``user_attributes``,
-    ``item_attributes`` and ``interactions`` under ``out`` and returns the interactions read back."""
-    out = out or new_run_dir(spark, "prepare_interactions")
+def index_interactions(spark: SparkSession, folder: str, settings: RecommenderSettings, out: str) -> DataFrame:
+    """Writes ``user_index``, ``item_index`` and ``interactions`` under ``out`` and returns the
+    interactions read back. Needs the ratings only."""
     prep = filtered(spark, folder, settings)
     # The kept rows feed both indexes and the index join: filtered once, read three times.
     prep.inter.write.parquet(f"{out}/kept")
@@ -203,12 +200,22 @@ def prepare_tables(
     items.write.parquet(f"{out}/item_index")
     users = spark.read.parquet(f"{out}/user_index")
     items = spark.read.parquet(f"{out}/item_index")
-    ua, ia = survivor_attributes(spark, folder, users, items)
-    ua.write.parquet(f"{out}/user_attributes")
-    ia.write.parquet(f"{out}/item_attributes")
     indexed = I.attach_indexes(prep.inter, users, items, prep.heavy_users, prep.heavy_items)
     indexed.write.parquet(f"{out}/interactions")
-    return spark.read.parquet(f"{out}/interactions"), out
+    return spark.read.parquet(f"{out}/interactions")
+
+
+def prepare_tables(
+    spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS, out: str | None = None
+) -> tuple[DataFrame, str]:
+    """The full preparation: indexed interactions, and ``user_attributes`` and
+    ``item_attributes`` of those left. Returns the interactions and the folder."""
+    out = out or new_run_dir(spark, "prepare_interactions")
+    inter = index_interactions(spark, folder, settings, out)
+    indexes = [spark.read.parquet(f"{out}/{side}_index") for side in ("user", "item")]
+    for side, attributes in zip(("user", "item"), survivor_attributes(spark, folder, *indexes)):
+        attributes.write.parquet(f"{out}/{side}_attributes")
+    return inter, out
 
 
 def prepare_interactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,6 +265,20 @@ FROM kept GROUP BY user_id
 """
 
 
+def item_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users rated both games of each pair; a baseline to hold embeddings against."""
+    return I.item_cooccurrence(filtered(spark, folder).inter).select(
+        F.col("item_a").alias("game_a"), F.col("item_b").alias("game_b"), "users"
+    )
+
+
+ITEM_COOCCURRENCE_SQL = _INTER_SQL + """
+, rated AS (SELECT DISTINCT user_id, game_id FROM kept)
+SELECT a.game_id AS game_a, b.game_id AS game_b, count(*) AS users
+FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.game_id < b.game_id GROUP BY a.game_id, b.game_id
+"""
+
+
 def surviving_entities(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     prep = filtered(spark, folder)
     users = prep.inter.select(F.col("user_id").alias("id")).distinct()

@@ -13,14 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagement.functions.storage import new_run_dir
+from engagement.functions.storage import cut_lineage, new_run_dir
 from engagement.operators import alternating as AL
 from engagement.operators import embeddings as EM
 from engagement.operators import features as FT
 from engagement.operators import interactions as I
 from engagement.operators import retrieval as T
 from engagement.operators import sampling as S
-from engagement.plans.ratings import DEFAULTS, prepare_tables
+from engagement.plans.ratings import DEFAULTS, game_table, index_interactions, prepare_tables
 from engagement.settings import RecommenderSettings
 from engagement.sources.recommendations import read_ranked_json, write_ranked_json
 
@@ -87,15 +87,16 @@ def sample_pairs(ctx: Context, inter: DataFrame, name: str, known: DataFrame | N
 # --- samplers ---------------------------------------------------------------------------------
 
 def sample_negatives(spark: SparkSession, folder: str, n: int | None = None, seed: int = DEFAULTS.seed) -> DataFrame:
-    ctx = prepare_context(spark, folder)
-    n = ctx.inter.count() if n is None else n
-    return S.sample_negatives(ctx.inter, ctx.n_items, ctx.priors, n, seed)
+    out = new_run_dir(spark, "sample_negatives")
+    inter = index_interactions(spark, folder, DEFAULTS, out)
+    priors = I.item_priors(inter.select("user_id", "item_idx", "score"), key="item_idx")
+    n = inter.count() if n is None else n
+    return S.sample_negatives(inter, spark.read.parquet(f"{out}/item_index").count(), priors, n, seed)
 
 
 def sample_positives(spark: SparkSession, folder: str, n: int | None = None, seed: int = DEFAULTS.seed) -> DataFrame:
-    ctx = prepare_context(spark, folder)
-    n = ctx.inter.count() if n is None else n
-    return S.sample_positives(ctx.inter, n, seed)
+    inter = index_interactions(spark, folder, DEFAULTS, new_run_dir(spark, "sample_positives"))
+    return S.sample_positives(inter, inter.count() if n is None else n, seed)
 
 
 def training_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,8 +189,8 @@ def train_validation_model(spark: SparkSession, folder: str, ctx: Context | None
     return spark.createDataFrame(history, "epoch int, train_loss double, val_loss double")
 
 
-def train_production(ctx: Context) -> EM.EmbeddingModel:
-    """Fit on all prepared rows for the full budget, blend with the feature maps and save."""
+def fit_production(ctx: Context) -> EM.EmbeddingModel:
+    """Fit on all prepared rows for the full budget and blend with the feature maps."""
     s = ctx.settings
     pairs = sample_pairs(ctx, ctx.inter, "pairs_all")
     model = EM.fit_id_embeddings(pairs, s.rank, s.max_epochs, s.reg_param, s.seed)
@@ -198,11 +199,17 @@ def train_production(ctx: Context) -> EM.EmbeddingModel:
     wi = EM.fit_feature_map(itf, ctx.item_features, "item_idx", s.feature_ridge)
     users = EM.blend_embeddings(ctx.spark, ctx.users, "user_idx", uf, ctx.user_features, wu, s.feature_blend, s.rank)
     items = EM.blend_embeddings(ctx.spark, ctx.items, "item_idx", itf, ctx.item_features, wi, s.feature_blend, s.rank)
-    save_embeddings(ctx, users, items, f"{ctx.out}/production")
+    return EM.EmbeddingModel(users, items, wu, wi)
+
+
+def train_production(ctx: Context) -> EM.EmbeddingModel:
+    """The production model, saved under ``production`` and read back."""
+    model = fit_production(ctx)
+    save_embeddings(ctx, model.users, model.items, f"{ctx.out}/production")
     return EM.EmbeddingModel(
         ctx.spark.read.parquet(f"{ctx.out}/production/user_embeddings"),
         ctx.spark.read.parquet(f"{ctx.out}/production/item_embeddings"),
-        wu, wi,
+        model.user_map, model.item_map,
     )
 
 
@@ -220,11 +227,15 @@ def save_embeddings(ctx: Context, users: DataFrame, items: DataFrame, path: str)
 
 def entity_table(spark: SparkSession, path: str) -> DataFrame:
     """``kind, id, idx, embedding`` read from a saved model, with its stored indexes."""
-    u = spark.read.parquet(f"{path}/user_index").join(
-        spark.read.parquet(f"{path}/user_embeddings").withColumnRenamed("user_idx", "idx"), "idx")
-    i = spark.read.parquet(f"{path}/item_index").join(
-        spark.read.parquet(f"{path}/item_embeddings").withColumnRenamed("item_idx", "idx"), "idx")
-    def shape(df, kind):
+    tables = ("user_index", "user_embeddings", "item_index", "item_embeddings")
+    return entities(*[spark.read.parquet(f"{path}/{name}") for name in tables])
+
+
+def entities(users: DataFrame, user_vectors: DataFrame, items: DataFrame, item_vectors: DataFrame) -> DataFrame:
+    u = users.join(user_vectors.withColumnRenamed("user_idx", "idx"), "idx")
+    i = items.join(item_vectors.withColumnRenamed("item_idx", "idx"), "idx")
+
+    def shape(df: DataFrame, kind: str) -> DataFrame:
         return df.select(F.lit(kind).alias("kind"), "id", F.col("idx").cast("int").alias("idx"),
                          F.transform("vec", lambda x: x.cast("float")).alias("embedding"))
     return shape(u, "user").unionByName(shape(i, "item"))
@@ -245,10 +256,12 @@ def embed_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def persist_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Reload the saved model in a new session and compare index and embedding per entity."""
+    """Reload the saved model in a new session and compare index and embedding per entity with
+    the fitted model, which is not read from the saved files."""
     ctx = prepare_context(spark, folder)
-    train_production(ctx)
-    before = entity_table(spark, f"{ctx.out}/production")
+    model = fit_production(ctx)
+    before = cut_lineage(entities(ctx.users, model.users, ctx.items, model.items))
+    save_embeddings(ctx, model.users, model.items, f"{ctx.out}/production")
     other = spark.newSession()
     after = entity_table(other, f"{ctx.out}/production").select(
         "kind", "id", F.col("idx").alias("idx_after"), F.col("embedding").alias("emb_after"))
@@ -257,6 +270,17 @@ def persist_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("kind", "id", F.coalesce("idx", "idx_after").alias("idx"), same.alias("same"))
 
 
+def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: how much of the catalogue the users' lists show, and how unequally."""
+    ctx = prepare_context(spark, folder)
+    model = train_production(ctx)
+    recs = T.recommend_top_n(model.users, model.items, ctx.inter.select("user_idx", "item_idx"), ctx.settings.top_n)
+    listed = recs.groupBy(F.col("item_idx").alias("idx")).agg(F.count(F.lit(1)).alias("appearances"))
+    shown = game_table(spark, folder).select("id").join(ctx.items.join(listed, "idx"), "id", "left")
+    users = ctx.users.agg(F.count(F.lit(1)).alias("users"))
+    return users.crossJoin(T.catalogue_coverage(shown))
+
+
 def recommendation_run(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare, validate with early stopping, retrain on everything, and write each user's
     best unseen games as JSON Lines; returns the ranked rows read back."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from datetime import datetime
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -40,7 +40,7 @@ def _norm(v):
         return int(v)
     if isinstance(v, (np.bool_,)):
         return bool(v)
-    if isinstance(v, (pd.Timestamp, datetime)):
+    if isinstance(v, (pd.Timestamp, date)):
         return pd.Timestamp(v).isoformat()
     if isinstance(v, dict):
         return tuple((k, _norm(x)) for k, x in sorted(v.items()))

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from engagement.functions.timeparse import seconds_between
-from engagement.operators import retrieval, sampling, synthetic
+from engagement.operators import interactions, retrieval, sampling, synthetic
+from engagement.sources import recommendations
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
@@ -50,3 +51,29 @@ def test_ratings_never_predate_their_game(spark):
     )
     rated = synthetic.generate_ratings(users, items, n=300).join(items, F.col("game_id") == F.col("id"))
     assert rated.where("timestamp_ms < created_at_ms OR timestamp_ms > 1700000000999").count() == 0
+
+
+def test_coverage_equals_all_pairs(spark):
+    shown = [0, 0, 1, 1, 1, 4, 9, None]
+    row = retrieval.catalogue_coverage(spark.createDataFrame([(n,) for n in shown], "appearances long")).first()
+    n = [x or 0 for x in shown]
+    gini = sum(abs(a - b) for a in n for b in n) / (2 * len(n) * sum(n))
+    assert (row.catalogue, row.appearances, row.covered, row.coverage) == (8, 16, 5, 5 / 8)
+    assert row.gini == pytest.approx(gini)
+    empty = retrieval.catalogue_coverage(spark.createDataFrame([], "appearances long")).first()
+    assert tuple(empty) == (0, 0, 0, None, None)
+
+
+def test_pairs_of_a_user_with_many_items(spark):
+    rows = [("all", f"g{k:02d}") for k in range(30)] + [("few", "g01"), ("few", "g07"), ("few", "g07"), ("one", "g01")]
+    found = interactions.item_cooccurrence(spark.createDataFrame(rows, "user_id string, item_id string"), block=7).collect()
+    want = {(f"g{a:02d}", f"g{b:02d}"): 1 + ((a, b) == (1, 7)) for a in range(30) for b in range(a + 1, 30)}
+    assert len(found) == len(want) and {(r.item_a, r.item_b): r.users for r in found} == want
+
+
+def test_recommendations_keep_odd_ids(spark, tmp_path):
+    ids = ['line\nbreak', 'quote"', "back\\slash", "[list]"]
+    recs = spark.createDataFrame([(i, 1, i, 0.5) for i in ids], "user_id string, rank int, item_id string, score double")
+    recommendations.write_ranked_json(recs, str(tmp_path / "out"))
+    back = recommendations.read_ranked_json(spark, str(tmp_path / "out")).collect()
+    assert sorted((r.user, r["items"][0]) for r in back) == sorted((i, i) for i in ids)
