@@ -32,9 +32,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of the least id in each class of near copies."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """The document of the least id in each class of near copies.
+
+    Ids are compared inside a struct, where nulls are equal. Both steps then need the same
+    partitioning, so whole texts are shuffled once.
+    """
+    key = F.struct("doc_id").alias("_key")
+    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key).distinct()
+    return docs.select("*", key).join(kept, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(docs.columns)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
