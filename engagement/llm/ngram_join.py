@@ -33,7 +33,7 @@ FILTER_BITS = 1 << 26
 #: Sets of one family that are compared in one task; a larger family is cut into blocks, and
 #: every pair of blocks is a task.
 FAMILY_BLOCK = 1500
-_BLOCK = 8_000_000
+_BLOCK = 2_000_000
 
 
 def _ngrams(texts: list[bytes], n: int) -> list[np.ndarray]:
