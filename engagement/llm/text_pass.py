@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -13,9 +15,23 @@ from engagement.functions.shipping import ship_package
 
 def text_pass(docs: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str | StructType) -> DataFrame:
     """``mapInPandas`` with this package on the executors' import path. Nothing is shuffled,
-    each task holds one batch at a time, and a lost task is simply run again."""
+    each task holds one batch at a time, and a lost task is simply run again. Workers are
+    reused, so a task gives its freed memory back at its end."""
     ship_package(docs.sparkSession)
-    return docs.mapInPandas(function, schema)
+
+    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from function(batches)
+        release_memory()
+
+    return docs.mapInPandas(task, schema)
+
+
+def release_memory() -> None:
+    """Return freed memory of this process to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def utf8(texts: pd.Series) -> list[bytes]:

@@ -15,12 +15,13 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from engagement.llm.text_pass import text_pass, utf8
+from engagement.llm.text_pass import text_pass
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Ends every document.
 END_ID = 1
-_REMEMBERED = 800_000
+#: Words, and runs of letters in them, that a worker remembers before it starts anew.
+_REMEMBERED = 400_000
 #: How the tokenizer splits lower-cased text: contractions, letters, single digits, others.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Words of these characters have one lower-case and one composed form everywhere.
@@ -98,8 +99,8 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int) -> DataFrame:
         tokenize = _tokenizer(shared.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], utf8(batch["text"])):
-                ids = tokenize(text) + end
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = tokenize(text.encode() if isinstance(text, str) else b"") + end
                 for k, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
