@@ -22,7 +22,7 @@ def collect_bits(members: DataFrame, column: str, size: int) -> np.ndarray:
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
     packed = np.zeros(-(-size // _BUCKET_BITS) * _BUCKET_BITS // 8, dtype=np.uint8)
-    for row in buckets.toLocalIterator():
+    for row in buckets.collect():
         start = (row["bucket"] - 1) * _BUCKET_BITS // 8
         packed[start : start + len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
     return packed
@@ -51,7 +51,7 @@ def counted_twice(packed: DataFrame, size: int) -> np.ndarray:
     """Which of ``size`` cells all tasks together counted at least twice, eight to a byte.
 
     Each slice of the cells is merged in one task, row by row, in memory that does not grow
-    with the rows. At most ``size`` bits reach the driver.
+    with the rows. At most ``size`` bits reach the driver, in one job.
     """
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,7 +64,7 @@ def counted_twice(packed: DataFrame, size: int) -> np.ndarray:
         yield pd.DataFrame({"slice": once.keys(), "bits": [np.packbits(s > 1, bitorder="little").tobytes() for s in once.values()]})
 
     bits = np.zeros(-(-size // _SLICE) * _SLICE // 8, dtype=np.uint8)
-    for row in packed.repartition("slice").mapInPandas(merge, "slice long, bits binary").toLocalIterator():
+    for row in packed.repartition("slice").mapInPandas(merge, "slice long, bits binary").collect():
         start = row["slice"] * _SLICE // 8
         bits[start : start + _SLICE // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
     return bits
