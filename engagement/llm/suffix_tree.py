@@ -5,7 +5,7 @@ Contexts of up to four symbols are counted over all training texts. A context st
 tree when the next symbol's distribution there differs enough from that of its suffix, by a
 likelihood ratio. Distributions are smoothed with their suffix's, and each symbol is scored
 in the state of the longest context that the tree holds. The product over a word's symbols is
-mixed with the word's frequency; a word that is not common counts there as one unseen word.
+mixed with the word's frequency.
 
 For comparison, every text also gets its probability under single-word counts.
 """
@@ -199,7 +199,8 @@ def grow_tree(counts: DataFrame, symbol_of: np.ndarray, log_other: float) -> Suf
 def common_words(words: DataFrame) -> pd.DataFrame:
     """``key, n`` of the commonest words: all counts from the smallest one at which at most
     ``SHARED_WORDS`` words remain."""
-    sizes = words.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count(F.lit(1)).alias("words")).toPandas()
+    # Few rows: k different counts need a corpus of at least k * k / 2 words.
+    sizes = words.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas()
     sizes = sizes.sort_values("n", ascending=False)
     fits = sizes[sizes["words"].cumsum() <= SHARED_WORDS]
     least = int(fits["n"].min()) if len(fits) else 2**62
@@ -210,8 +211,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of every whole text.
 
     Null texts count as empty and hold the end mark alone. ``base_score`` adds one to the
-    count of every word. Words beyond the shared ones are looked up by a join on their hash;
-    they are rare, so none of them is a hot key.
+    count of every word. Words beyond the shared ones are first scored as unseen; a join on
+    their hash then adds what their counts make of it. They are rare, so none is a hot key.
     """
     symbol_of, log_other = choose_alphabet(training)
     counts = count_corpus(training, symbol_of)
@@ -219,6 +220,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = counts.where("is_word").where("n > 0").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     shared = docs.sparkSession.sparkContext.broadcast((tree, common_words(words)))
+    one_word = WORD_SHARE / (total + distinct + 1)
 
     def score(batches):
         own_tree, common = shared.value
@@ -240,35 +242,40 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 lengths = np.concatenate([[*map(len, own), DEPTH - 1] for _, own in normal]).astype(np.int64) + 1
                 token = np.power(10.0, np.add.reduceat(each.astype(np.float64), np.cumsum(lengths) - lengths).clip(min=-300))
                 token *= 1 - WORD_SHARE
-                token += WORD_SHARE / (total + distinct + 1)
-                token[found] += WORD_SHARE * count / (total + distinct + 1)
-                rare, rare_of = hashes[~found], of[~found]
-                cuts = np.searchsorted(rare_of, np.arange(1, len(texts)))
+                token += one_word
+                token[found] += one_word * count
+                cuts = np.searchsorted(of[~found], np.arange(1, len(texts)))
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[first : first + len(texts)].to_numpy(),
                     "n_tokens": sizes,
                     "known": np.bincount(of[found], minlength=len(texts)),
                     "log_counts": np.bincount(of[found], weights=np.log10(count + 1), minlength=len(texts)),
                     "score": np.bincount(of, weights=np.log10(token), minlength=len(texts)),
-                    "rare": np.split(rare, cuts),
+                    "rare": np.split(hashes[~found], cuts),
+                    "rare_share": np.split((one_word / token[~found]).astype(np.float32), cuts),
                 })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = text_pass(
         docs.select("doc_id", "text"), score,
-        f"doc_id {kind}, n_tokens long, known long, log_counts double, score double, rare array<long>",
+        f"doc_id {kind}, n_tokens long, known long, log_counts double, score double, rare array<long>, rare_share array<float>",
     )
     scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
     looked_up = (
-        scored.select("row", F.explode("rare").alias("key"))
+        scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("key"), F.col("rare_share").alias("share"))).alias("key", "share"))
         .join(words, "key")
         .groupBy("row")
-        .agg(F.count(F.lit(1)).alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_log_counts"))
+        .agg(
+            F.count(F.lit(1)).alias("_known"),
+            F.sum(F.log10(F.col("n") + 1)).alias("_log_counts"),
+            F.sum(F.log10(1 + F.col("n") * F.col("share").cast("double"))).alias("_score"),
+        )
     )
     base = F.col("log_counts") + F.coalesce("_log_counts", F.lit(0.0)) - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1)))
     return scored.join(looked_up, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+        F.lit(int(total)).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
     )
 
 

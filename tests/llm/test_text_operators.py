@@ -131,6 +131,16 @@ def test_word_counts_of_the_text_scorer_match_plain_counts(spark, folder):
     assert got == want
 
 
+def test_counts_of_rare_words_enter_the_score(spark, folder, monkeypatch):
+    whole = {(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 3)): r.score for r in suffix_tree.score_documents(spark, folder).collect()}
+    monkeypatch.setattr(suffix_tree, "SHARED_WORDS", 20)
+    for r in suffix_tree.score_documents(spark, folder).collect():
+        assert r.score == pytest.approx(whole[r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 3)], rel=1e-6)
+    monkeypatch.setattr(suffix_tree, "SHARED_WORDS", 1)
+    words = spark.createDataFrame([(1, 20_000), (2, 30_000)], "key long, n long")
+    assert list(suffix_tree.common_words(words)["key"]) == [2]
+
+
 def test_language_models_and_quality_hold_out_well(spark):
     rng = random.Random(5)
     stems = {"xx": ("ka", "lo", "mi"), "yy": ("ter", "un", "dra"), "zz": ("öl", "ße", "po")}
