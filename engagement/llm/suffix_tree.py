@@ -28,8 +28,6 @@ SYMBOL_BITS = 6
 SYMBOLS = 1 << SYMBOL_BITS
 #: The last symbol stands for all bytes that the alphabet leaves out; 0 marks a text's end.
 OTHER = SYMBOLS - 1
-#: Nodes of the tree at most (those of the largest gain), so that every task can hold it.
-MAX_STATES = 50_000
 #: A context stays when it was seen this often and gains this much log likelihood.
 MIN_SEEN = 20
 MIN_GAIN = 10.0
@@ -170,10 +168,8 @@ def grow_tree(counts: DataFrame, symbol_of: np.ndarray, log_other: float) -> Suf
         .groupBy("length", "context")
         .agg(gain.alias("gain"))
         .where(F.col("gain") >= MIN_GAIN)
-        .orderBy(F.desc("gain"), "length", "context")
-        .limit(MAX_STATES - 1)
     )
-    rows = nodes.join(F.broadcast(kept.select("length", "context")), ["length", "context"], "left_semi").unionByName(
+    rows = nodes.join(kept.select("length", "context"), ["length", "context"], "left_semi").unionByName(
         nodes.where("length = 0")
     )
     table = rows.select("length", "context", "symbol", "n").toPandas().sort_values(["length", "context"])
@@ -181,10 +177,9 @@ def grow_tree(counts: DataFrame, symbol_of: np.ndarray, log_other: float) -> Suf
     if not len(states) or states[0, 0]:
         states = np.concatenate([np.zeros((1, 2), dtype=np.int64), states])
     place = {(int(a), int(b)): k for k, (a, b) in enumerate(states)}
-    seen = np.zeros((len(states), SYMBOLS))
+    p = np.zeros((len(states), SYMBOLS))  # counts first, then overwritten row by row
     at = pd.MultiIndex.from_arrays(states.T).get_indexer(pd.MultiIndex.from_frame(table[["length", "context"]]))
-    seen[at, table["symbol"].to_numpy(dtype=np.int64)] = table["n"]
-    p = np.empty_like(seen)
+    p[at, table["symbol"].to_numpy(dtype=np.int64)] = table["n"]
     for k, (length, own) in enumerate(states):  # shorter contexts come first
         lower = np.full(SYMBOLS, 1 / SYMBOLS)
         while length:
@@ -192,8 +187,8 @@ def grow_tree(counts: DataFrame, symbol_of: np.ndarray, log_other: float) -> Suf
             if (int(length), int(own)) in place:
                 lower = p[place[int(length), int(own)]]
                 break
-        p[k] = (seen[k] + SMOOTHING * lower) / (seen[k].sum() + SMOOTHING)
-    return SuffixTree(symbol_of, log_other, states, np.log10(p).astype(np.float32))
+        p[k] = (p[k] + SMOOTHING * lower) / (p[k].sum() + SMOOTHING)
+    return SuffixTree(symbol_of, log_other, states, np.log10(p, out=p).astype(np.float32))
 
 
 def common_words(words: DataFrame) -> pd.DataFrame:

@@ -141,6 +141,13 @@ def test_counts_of_rare_words_enter_the_score(spark, folder, monkeypatch):
     assert list(suffix_tree.common_words(words)["key"]) == [2]
 
 
+def test_the_tree_keeps_every_context_that_differs(spark):
+    digit = [f"(1 + floor(id / {17**k}) % 17) * {64 ** (k + 1)}" for k in range(4)]
+    counts = spark.range(17**4).selectExpr("false AS is_word", f"cast({' + '.join(digit)} + 1 + pmod(hash(id), 30) AS long) AS key", "50L AS n")
+    tree = suffix_tree.grow_tree(counts, np.zeros(256, dtype=np.uint8), 0.0)
+    assert (tree.states[:, 0] == 4).sum() > 80_000
+
+
 def test_language_models_and_quality_hold_out_well(spark):
     rng = random.Random(5)
     stems = {"xx": ("ka", "lo", "mi"), "yy": ("ter", "un", "dra"), "zz": ("öl", "ße", "po")}
