@@ -34,8 +34,6 @@ MIN_GAIN = 10.0
 SMOOTHING = 4.0
 #: Weight of word frequencies beside the tree.
 WORD_SHARE = 0.5
-#: Texts that the alphabet is chosen from.
-ALPHABET_TEXTS = 1000
 #: Words with counts that every task holds; the rest are looked up by a join.
 SHARED_WORDS = 1 << 19
 _PIECE = 4_000_000
@@ -112,13 +110,20 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def choose_alphabet(docs: DataFrame) -> tuple[np.ndarray, float]:
-    """The commonest bytes of a bounded, hashed sample of texts of moderate length."""
-    count = max(1, docs.count())
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("alphabet"), "text"), 1) / F.lit(float(2**63))
-    sample = docs.where((F.length("text") < 50_000) & (draw * count < ALPHABET_TEXTS)).select("text")
+    """The commonest bytes of all texts."""
+
+    def count(batches):
+        n = np.zeros(256, dtype=np.int64)
+        for batch in batches:
+            for text in utf8(batch["text"]):
+                stream = np.frombuffer(_normalised(text)[0], dtype=np.uint8)
+                for k in range(0, len(stream), _PIECE):
+                    n += np.bincount(stream[k : k + _PIECE], minlength=256)
+        yield pd.DataFrame({"byte": np.arange(256), "n": n})
+
+    counted = text_pass(docs.select("text"), count, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(256, dtype=np.int64)
-    for row in sample.toLocalIterator():
-        seen += np.bincount(np.frombuffer(_normalised(row.text.encode())[0], dtype=np.uint8), minlength=256)
+    seen[counted["byte"]] = counted["n"]
     symbol_of = np.full(256, OTHER, dtype=np.uint8)
     symbol_of[np.argsort(-seen, kind="stable")[: SYMBOLS - 2]] = np.arange(1, SYMBOLS - 1)
     return symbol_of, -float(np.log10(np.sum(symbol_of == OTHER)))

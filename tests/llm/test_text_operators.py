@@ -141,6 +141,12 @@ def test_counts_of_rare_words_enter_the_score(spark, folder, monkeypatch):
     assert list(suffix_tree.common_words(words)["key"]) == [2]
 
 
+def test_long_texts_count_for_the_alphabet(spark):
+    docs = spark.createDataFrame([(bytes(range(33, 97)).decode(),), ("\u0436" * 60_000,), (None,)], "text string")
+    symbol_of, _ = suffix_tree.choose_alphabet(docs)
+    assert all(symbol_of[b] != suffix_tree.OTHER for b in "\u0436".encode())
+
+
 def test_the_tree_keeps_every_context_that_differs(spark):
     digit = [f"(1 + floor(id / {17**k}) % 17) * {64 ** (k + 1)}" for k in range(4)]
     counts = spark.range(17**4).selectExpr("false AS is_word", f"cast({' + '.join(digit)} + 1 + pmod(hash(id), 30) AS long) AS key", "50L AS n")
