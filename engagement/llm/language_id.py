@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagement.llm.logistic import apply_logistic, fit_logistic
-from engagement.llm.native_text import held_out, word_array
+from engagement.llm.native_text import WHITE_SPACE, held_out, word_array
 from engagement.llm.text_pass import text_pass
 
 ORDER = 4
@@ -191,12 +191,15 @@ def fit_languages(labelled: DataFrame) -> LanguageModels:
     """Learn from ``doc_id, text, lang``; rows without text or language are ignored.
 
     About ``MAX_TEXTS`` texts of each language, chosen by hash, give the models, and as many
-    others the calibration. Words are counted on the cluster.
+    others the calibration. The models always get a language's first text by hash that has
+    words, so that no language is missing. Words are counted on the cluster.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_texts"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("lang"), "text"), 1) / F.lit(float(2**63))
-    sample = usable.join(F.broadcast(sizes), "lang").withColumn("_draw", draw * F.greatest("_texts", F.lit(2 * MAX_TEXTS)))
+    order = F.shiftrightunsigned(F.xxhash64(F.lit("lang"), "text"), 1)
+    worded = F.btrim("text", F.lit(WHITE_SPACE)) != ""
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_texts"), F.min(F.when(worded, order)).alias("_first"))
+    draw = order / F.lit(float(2**63)) * F.greatest("_texts", F.lit(2 * MAX_TEXTS))
+    sample = usable.join(F.broadcast(sizes), "lang").withColumn("_draw", F.when(order == F.col("_first"), 0.0).otherwise(draw))
     words = sample.where(F.col("_draw") < MAX_TEXTS).select("lang", F.explode(word_array(F.lower("text"))).alias("word"))
     counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).toPandas()
     if counts.empty:

@@ -169,6 +169,12 @@ def test_language_models_and_quality_hold_out_well(spark):
     assert 0 <= scores[900] <= 1
 
 
+def test_a_language_of_one_text_is_learned(spark):
+    rows = [(k, f"{chr(97 + k % 12) * 3} text", f"l{k % 12}") for k in range(36)] + [(99, " ", "blank")]
+    models = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert models.languages == sorted(f"l{k}" for k in range(12))
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
