@@ -80,12 +80,10 @@ def strip_frequent_lines(docs: DataFrame, host: str = "source", **limits: float)
 def text_measures(docs: DataFrame) -> DataFrame:
     """Counts of every whole text, for rules on single documents.
 
-    Three-word windows are hashed into one sortable long with their place; equal neighbours
-    of the sorted array are repeats, confirmed word by word. Null texts count as empty.
+    Three-word windows are sorted by their hash, then their place; equal neighbours are
+    repeats, confirmed word by word. Null texts count as empty.
     """
     text = F.coalesce("text", F.lit(""))
-    place_bits = 24
-    place = (1 << place_bits) - 1
     measured = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_key"),
@@ -95,16 +93,16 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != "").alias("_lines"),
     )
     hashed = F.expr(
-        f"""CASE WHEN size(_words) < 3 THEN array() ELSE sort_array(transform(sequence(0, size(_words) - 3),
-            i -> shiftleft(xxhash64(_words[i], _words[i + 1], _words[i + 2]), {place_bits}) | i)) END"""
+        """CASE WHEN size(_words) < 3 THEN array() ELSE sort_array(transform(sequence(0, size(_words) - 3),
+            i -> struct(xxhash64(_words[i], _words[i + 1], _words[i + 2]) AS hash, i AS place))) END"""
     )
-    same = f"""shiftright(x, {place_bits}) = shiftright(_windows[j], {place_bits})
-        AND _words[int(x & {place})] = _words[int(_windows[j] & {place})]
-        AND _words[int(x & {place}) + 1] = _words[int(_windows[j] & {place}) + 1]
-        AND _words[int(x & {place}) + 2] = _words[int(_windows[j] & {place}) + 2]"""
+    same = """x.hash = _windows[j].hash
+        AND _words[x.place] = _words[_windows[j].place]
+        AND _words[x.place + 1] = _words[_windows[j].place + 1]
+        AND _words[x.place + 2] = _words[_windows[j].place + 2]"""
     repeated = F.expr(
         f"""transform(filter(_windows, (x, i) -> (i > 0 AND {same.replace("[j]", "[i - 1]")})
-            OR (i < size(_windows) - 1 AND {same.replace("[j]", "[i + 1]")})), x -> int(x & {place}))"""
+            OR (i < size(_windows) - 1 AND {same.replace("[j]", "[i + 1]")})), x -> x.place)"""
     )
     covered = F.expr(
         "size(array_union(array_union(_starts, transform(_starts, s -> s + 1)), transform(_starts, s -> s + 2)))"

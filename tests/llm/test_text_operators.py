@@ -15,6 +15,7 @@ from engagement.llm import (
     components,
     compression_quality,
     language_id,
+    line_frequency,
     ngram_join,
     packing,
     piecewise_hash,
@@ -154,6 +155,12 @@ def test_the_tree_keeps_every_context_that_differs(spark):
     assert (tree.states[:, 0] == 4).sum() > 80_000
 
 
+def test_windows_are_told_apart_by_all_bits_of_their_hash(spark):
+    # The hashes of "w12622 x y" and "w2005369 x y" have the same lower 40 bits.
+    docs = spark.createDataFrame([(1, "w12622 x y a w2005369 x y b w12622 x y")], "doc_id long, text string")
+    assert line_frequency.text_measures(docs).first().n_repeat_words == 6
+
+
 def test_language_models_and_quality_hold_out_well(spark):
     rng = random.Random(5)
     stems = {"xx": ("ka", "lo", "mi"), "yy": ("ter", "un", "dra"), "zz": ("öl", "ße", "po")}
