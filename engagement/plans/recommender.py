@@ -103,7 +103,9 @@ def training_batches(spark: SparkSession, folder: str) -> DataFrame:
     ctx = prepare_context(spark, folder)
     pairs = epoch_pairs(ctx, ctx.inter, 0)
     with_features = S.attach_features(pairs, ctx.user_features, ctx.item_features)
-    return with_features.select("batch", "slot", "user_idx", "item_idx", "target", "negative")
+    return with_features.select(
+        "batch", "slot", "user_idx", "item_idx", "target", "negative", "user_features", "item_features"
+    )
 
 
 def full_dataset(spark: SparkSession, folder: str) -> DataFrame:

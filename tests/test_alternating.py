@@ -7,30 +7,32 @@ import pytest
 from pyspark.sql import functions as F
 
 from engagement.functions.skew import heavy_keys, rank_within, split_join
-from engagement.functions.storage import new_run_dir
+from engagement.functions.storage import cut_lineage, new_run_dir
 from engagement.operators import alternating as AL
+from engagement.operators.sampling import fitting_pairs
 
 RANK = 3
 REG = 0.1
 
 
 def made_up_pairs(spark, seed=3):
-    """Made-up pairs: user 0 holds about a third of the training rows, item 0 many more;
-    a few validation rows, one for a user without training rows."""
+    """Pairs sampled from made-up ratings: user 0 gives about a third of the training ratings,
+    item 0 gets many more; a few validation ratings, one by a user without training rows."""
     rng = np.random.default_rng(seed)
-    rows, slot = [], 0
-    for _ in range(300):
-        user = 0 if rng.random() < 0.35 else int(rng.integers(1, 12))
-        item = 0 if rng.random() < 0.3 else int(rng.integers(1, 8))
-        rows.append((0, 0, slot, user, item, float(rng.integers(0, 6)), False))
-        slot += 1
-    for _ in range(40):
-        rows.append((0, 0, slot, int(rng.integers(0, 12)), int(rng.integers(0, 8)), float(rng.integers(0, 6)), True))
-        slot += 1
-    rows.append((0, 0, slot, 99, 1, 3.0, True))
-    return spark.createDataFrame(
-        rows, "epoch int, batch int, slot int, user_idx int, item_idx int, target double, val boolean"
-    )
+    train = [
+        (n, 0 if rng.random() < 0.35 else int(rng.integers(1, 12)), 0 if rng.random() < 0.3 else int(rng.integers(1, 8)),
+         float(rng.integers(0, 6)))
+        for n in range(300)
+    ]
+    val = [(300 + n, int(rng.integers(0, 12)), int(rng.integers(0, 8)), float(rng.integers(0, 6))) for n in range(40)]
+    val.append((340, 99, 1, 3.0))
+    priors = spark.createDataFrame([(i, 0.5 * i) for i in range(12)], "item_idx int, prior double")
+
+    def pairs(rows, val):
+        ratings = spark.createDataFrame(rows, "ord long, user_idx int, item_idx int, score double")
+        return fitting_pairs(ratings, 12, priors, seed).withColumn("val", F.lit(val))
+
+    return cut_lineage(pairs(train, False).unionByName(pairs(val, True)))
 
 
 def brute_sweep(pdf, items):
