@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +41,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder, so reuse does not recompute the plan."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside this block leave no shuffle files behind.
+
+    Otherwise the files stay until the garbage collector of Spark's driver finds their plans,
+    and a job of many steps holds the disk space of all of them. Meant for steps that end in a
+    checkpoint or a written table; a DataFrame that is executed again is shuffled again."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
