@@ -68,3 +68,45 @@ def counted_twice(packed: DataFrame, size: int) -> np.ndarray:
         start = row["slice"] * _SLICE // 8
         bits[start : start + _SLICE // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
     return bits
+
+
+def pack_times(cells: np.ndarray) -> pd.DataFrame:
+    """``slice, offsets, times``: the cells that a task counted and how often (255 at most)."""
+    cells, times = np.unique(cells, return_counts=True)
+    at = np.flatnonzero(np.diff(cells // _SLICE, prepend=-1))
+    offsets, times = (cells % _SLICE).astype(np.uint16), np.minimum(times, 255).astype(np.uint8)
+    ends = np.append(at[1:], len(cells))
+    return pd.DataFrame({
+        "slice": cells[at] // _SLICE,
+        "offsets": [offsets[a:b].tobytes() for a, b in zip(at, ends)],
+        "times": [times[a:b].tobytes() for a, b in zip(at, ends)],
+    })
+
+
+def repeated_and_frequent(packed: DataFrame, size: int, folded: int, above: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``size`` cells all tasks together counted at least twice; and, folded into
+    ``folded`` places, which of them stand out: over ``above`` times, and over ``above`` times
+    the mean. So at most one cell in ``above`` does, however much was counted.
+
+    Slices are merged on the cluster as in ``counted_twice``.
+    """
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for place, offsets, times in zip(batch["slice"], batch["offsets"], batch["times"]):
+                seen = counts.setdefault(place, np.zeros(_SLICE, dtype=np.uint32))
+                seen[np.frombuffer(offsets, dtype=np.uint16)] += np.frombuffer(times, dtype=np.uint8)
+        yield pd.DataFrame({
+            "slice": counts.keys(),
+            "bits": [np.packbits(c > 1, bitorder="little").tobytes() for c in counts.values()],
+            "frequent": [np.flatnonzero(c > above * max(1, c.mean())).astype(np.uint16).tobytes() for c in counts.values()],
+        })
+
+    bits = np.zeros(-(-size // _SLICE) * _SLICE // 8, dtype=np.uint8)
+    frequent = np.zeros(folded, dtype=bool)
+    for row in packed.repartition("slice").mapInPandas(merge, "slice long, bits binary, frequent binary").collect():
+        start = row["slice"] * _SLICE
+        bits[start // 8 : (start + _SLICE) // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
+        frequent[(start + np.frombuffer(row["frequent"], dtype=np.uint16).astype(np.int64)) % folded] = True
+    return bits, np.packbits(frequent, bitorder="little")

@@ -7,11 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from corpora import SCHEMA, corpus, covered_words, invented_words, similarity_classes, words_of
 from tokenizers import Tokenizer
 
 from engagement.llm import (
+    bit_sets,
     components,
     compression_quality,
     language_id,
@@ -59,13 +61,32 @@ def test_classes_of_near_copies_match_all_pairs(spark):
         assert Counter(map(tuple, ngram_join.near_duplicates(docs, n, percent).collect())) == want
 
 
-def test_a_family_beyond_one_block_keeps_all_links(monkeypatch):
-    rng = random.Random(2)
-    base = np.arange(100)
-    sets = [np.sort(np.concatenate([rng.sample(list(base), 95), [1000 + 3 * k, 1001 + 3 * k]])).astype(np.int64) for k in range(40)]
-    everyone = np.ones(40, dtype=bool)
-    whole = ngram_join.family_links(sets, everyone, everyone, 80)
-    assert len(whole) == 39 - sum(1 for k in range(40) if not any(k in pair for pair in whole))
+def test_families_and_partners_beyond_one_block_keep_all_links(spark, monkeypatch):
+    """Edited copies of a few texts, so many that each family fills several blocks."""
+    monkeypatch.setattr(ngram_join, "FAMILY_BLOCK", 4)
+    rng, rows = random.Random(2), []
+    for family in range(4):
+        base = invented_words(rng, 60)
+        for k in range(30):
+            words = list(base)
+            for _ in range(rng.randint(0, 3)):
+                words[rng.randrange(60)] = f"edit{rng.randrange(9)}"
+            rows.append((family * 100 + k, " ".join(words)))
+    for percent in (60, 85):
+        want = Counter((i, *c) for (i, _), c in zip(rows, similarity_classes(rows, 3, percent)))
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+        assert Counter(map(tuple, ngram_join.near_duplicates(docs, 3, percent).collect())) == want
+
+
+def test_frequent_ngrams_stand_out_at_any_size(spark):
+    """Made-up counts: two cells that stand out among ever more counts, in parts."""
+    for rounds in (1, 30):
+        parts = [bit_sets.pack_times(np.concatenate([np.arange(5000) * 13, np.full(900, 77), np.full(900, 70_000)])) for _ in range(rounds)]
+        packed = spark.createDataFrame(pd.concat(parts), "slice long, offsets binary, times binary")
+        repeated, frequent = bit_sets.repeated_and_frequent(packed, 1 << 17, 1 << 17, 64)
+        places = np.arange(1 << 17)
+        assert list(np.flatnonzero(bit_sets.has_bit(frequent, places))) == [77, 70_000]
+        assert bit_sets.has_bit(repeated, places).sum() == (2 if rounds == 1 else 5001 + (77 % 13 > 0))
 
 
 def test_components_of_a_chain_and_a_star(spark):
