@@ -24,14 +24,20 @@ def _line_hash(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, host: str) -> DataFrame:
-    """One row per document and distinct line: ``key, host, line, words``."""
-    line = F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("_line")
+    """One row per document and distinct line: ``doc_id, text_key, host, line, words`` (of all
+    places of the line in the text).
+
+    A text's lines are sorted, so the first place of each is known; counting these tells how
+    many equal rows the sum of words covers.
+    """
+    filled = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike("[^ \\t\\n\\x0B\\f\\r]"))
+    hashed = F.sort_array(F.transform(filled, lambda x: F.struct(_line_hash(x).alias("line"), F.size(word_array(x)).alias("words"))))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col(host).alias("host"), hashed.alias("sorted"))
+    marked = F.expr("transform(sorted, (x, i) -> struct(x.line, x.words, i = 0 OR x.line != sorted[i - 1].line AS first))")
     return (
-        docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col(host).alias("host"), line)
-        .where(F.col("_line").rlike("[^ \\t\\n\\x0B\\f\\r]"))
-        .select("doc_id", "text_key", "host", _line_hash(F.col("_line")).alias("line"), F.size(word_array(F.col("_line"))).alias("words"))
-        .groupBy("doc_id", "text_key", "host", "line")
-        .agg(F.sum("words").alias("words"))
+        rows.select("doc_id", "text_key", "host", F.explode(marked).alias("of"))
+        .groupBy("doc_id", "text_key", "host", "of.line")
+        .agg((F.sum("of.words") / F.count_if("of.first")).cast("long").alias("words"))
     )
 
 
@@ -59,25 +65,33 @@ def frequent_lines(docs: DataFrame, host: str = "source", min_documents: int = M
 
 
 def removed_lines(docs: DataFrame, host: str = "source", **limits: float) -> DataFrame:
-    """``doc_id, text_key, words_removed, lines`` of the documents that hold frequent lines."""
+    """``doc_id, text_key, host, words_removed, lines`` of the documents with frequent lines."""
     found = frequent_lines(docs, host, **limits).select(F.col("host").alias("_host"), F.col("line").alias("_frequent"))
     lines = _lines(docs, host)
     return (
         lines.join(found, lines["host"].eqNullSafe(found["_host"]) & (lines["line"] == found["_frequent"]), "left_semi")
-        .groupBy("doc_id", "text_key")
+        .groupBy("doc_id", "text_key", "host")
         .agg(F.sum("words").alias("words_removed"), F.collect_set("line").alias("lines"))
     )
 
 
 def strip_frequent_lines(docs: DataFrame, host: str = "source", **limits: float) -> DataFrame:
     """``docs`` with their frequent lines cut out of ``text``; other texts stay as they are."""
-    removed = removed_lines(docs, host, **limits).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("lines").alias("_lines"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", _line_hash(x))), "\n")
-    joined = docs.join(removed, docs["doc_id"].eqNullSafe(removed["_id"]) & (F.xxhash64(docs["text"]) == removed["_key"]), "left")
-    return joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)).drop("_id", "_key", "_lines")
+    removed = removed_lines(docs, host, **limits)
+    # The caller's columns stand in one struct during the join, so that no name can clash.
+    rows = docs.select(F.struct("*").alias("row"))
+    same = (
+        F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+        & (F.xxhash64("row.text") == F.col("text_key"))
+        & F.col("row")[host].eqNullSafe(F.col("host"))
+    )
+    text = F.col("row.text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("lines", _line_hash(x))), "\n")
+    stripped = F.when(F.col("lines").isNull(), text).otherwise(kept)
+    return rows.join(removed, same, "left").select(F.col("row").withField("text", stripped).alias("row")).select("row.*")
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
+def text_measures(docs: DataFrame, host: str = "source") -> DataFrame:
     """Counts of every whole text, for rules on single documents.
 
     Three-word windows are sorted by their hash, then their place; equal neighbours are
@@ -87,6 +101,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     measured = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_key"),
+        F.col(host).alias("host"),
         word_array(F.col("text")).alias("_words"),
         F.length(F.translate(text, WHITE_SPACE, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
@@ -113,6 +128,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         .select(
             "doc_id",
             "text_key",
+            "host",
             F.size("_words").cast("long").alias("n_words"),
             "word_chars",
             "n_symbols",
@@ -128,11 +144,10 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measures = text_measures(docs).withColumn("base_failed", failed)
-    removed = removed_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "words_removed")
+    removed = removed_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("host").alias("_host"), "words_removed")
     left = F.col("n_words") - F.coalesce("words_removed", F.lit(0))
-    return measures.join(
-        removed, measures["doc_id"].eqNullSafe(removed["_id"]) & (measures["text_key"] == removed["_key"]), "left"
-    ).select(
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")) & F.col("host").eqNullSafe(F.col("_host"))
+    return measures.join(removed, same, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (left >= MIN_LEFT * F.col("n_words"))).alias("kept"),
         F.coalesce("words_removed", F.lit(0)).cast("long").alias("words_removed"),

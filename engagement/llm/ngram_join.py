@@ -103,7 +103,7 @@ def _set_id(ordered: np.ndarray) -> int:
 
 
 def prefixes(docs: DataFrame, ranks: Ranks, n: int, percent: int) -> DataFrame:
-    """``doc_id, set_id, size, place, prefix, unit, spread`` of every document. The prefix
+    """``doc_id, text_key, set_id, size, place, prefix, unit, spread`` of every document. The prefix
     leaves out n-grams that are certainly unique, since no other set can share them; ``place``
     is where the rest starts. ``spread`` counts the rest by parts of the hash range."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -118,6 +118,7 @@ def prefixes(docs: DataFrame, ranks: Ranks, n: int, percent: int) -> DataFrame:
                 spreads = [_spread(s[start:]) for s, start in zip(sets, starts)]
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[first : first + len(texts)].to_numpy(),
+                    "text_key": batch["text_key"].iloc[first : first + len(texts)].to_numpy(),
                     "set_id": [_set_id(s) for s in sets],
                     "size": [len(s) for s in sets],
                     "place": places,
@@ -128,8 +129,8 @@ def prefixes(docs: DataFrame, ranks: Ranks, n: int, percent: int) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return text_pass(
-        docs.select("doc_id", "text"), each,
-        f"doc_id {kind}, set_id long, size int, place int, prefix array<long>, unit int, spread array<tinyint>",
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), each,
+        f"doc_id {kind}, text_key long, set_id long, size int, place int, prefix array<long>, unit int, spread array<tinyint>",
     )
 
 
@@ -287,12 +288,13 @@ def links_in_groups(members: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, size, component_id``: the number of distinct word n-grams of each document, and
-    the least ``doc_id`` that links lead to, itself included.
+    """``doc_id, text_key, size, component_id, class_id``: the number of distinct word n-grams of
+    each document, and the least ``doc_id`` that links lead to, itself included.
 
     Documents link when their n-gram sets have a Jaccard similarity of ``percent`` hundredths
-    or more. Null and blank texts have no n-grams and link with nothing. Rows that repeat an id
-    are documents of their own.
+    or more. Null and blank texts have no n-grams and link with nothing; their ``class_id`` is
+    null, all others share it within their class. Rows that repeat an id are documents of their
+    own, which ``text_key`` (``xxhash64`` of the text) tells apart.
     """
     with brief_shuffles(docs.sparkSession):
         ranks = ngram_ranks(docs, n)
@@ -306,10 +308,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     firsts = found.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("_first"))
     rooted = firsts.join(roots, F.col("set_id") == F.col("node"), "left").select("set_id", "_first", F.coalesce("root", "set_id").alias("_root"))
     least = rooted.groupBy("_root").agg(F.min("_first").alias("_least"))
-    classes = rooted.join(least, "_root").select(F.col("set_id").alias("_set"), "_least")
+    classes = rooted.join(least, "_root").select(F.col("set_id").alias("_set"), "_least", "_root")
     own = F.when(F.col("size") > 0, F.col("set_id"))
-    return found.select("doc_id", "size", own.alias("_own")).join(classes, F.col("_own") == F.col("_set"), "left").select(
-        "doc_id", F.col("size").cast("long").alias("size"), F.coalesce("_least", "doc_id").alias("component_id")
+    return found.select("doc_id", "text_key", "size", own.alias("_own")).join(classes, F.col("_own") == F.col("_set"), "left").select(
+        "doc_id",
+        "text_key",
+        F.col("size").cast("long").alias("size"),
+        F.coalesce("_least", "doc_id").alias("component_id"),
+        F.col("_root").alias("class_id"),
     )
 
 

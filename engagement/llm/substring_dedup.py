@@ -16,8 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from engagement.functions.shipping import ship_package
 from engagement.llm.bit_sets import counted_twice, has_bit, pack_counts
-from engagement.llm.text_pass import text_pass, utf8
+from engagement.llm.text_pass import release_memory, text_pass, utf8
 from engagement.llm.word_hashes import hash_runs, hash_words, starts_inside, text_blocks
 
 WINDOW = 35
@@ -142,18 +143,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cells: int =
     covers is removed, the first copy's too. Kept words are joined by one space; a null text
     keeps the empty text. ``doc_id`` must be a whole number. Existing columns of the new names
     are replaced."""
-    passages = repeated_passages(docs, window, cells).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("passages").alias("_passages")
-    )
-    rest = docs.drop("n_words", "n_removed", "kept_text")
-    joined = rest.join(passages, rest["doc_id"].eqNullSafe(passages["_id"]) & (F.xxhash64(rest["text"]) == passages["_key"]), "left")
-    starts, runs = F.col("_passages.start").alias("_starts"), F.col("_passages.n").alias("_runs")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    passages = repeated_passages(docs, window, cells)
+    # The caller's columns stand in one struct during the join, so that no name can clash.
+    rows = docs.drop("n_words", "n_removed", "kept_text").select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key"))
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf("n_words long, n_removed long, kept_text string")
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, starts, runs in batches:
             sizes, removed, kept = [], [], []
-            for text, start, run in zip(utf8(batch["text"]), batch["_starts"], batch["_runs"]):
+            for text, start, run in zip(utf8(texts), starts, runs):
                 words = text.split()
                 sizes.append(len(words))
                 if start is not None:
@@ -164,12 +164,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cells: int =
                     words = [w for w, k in zip(words, keep) if k]
                 removed.append(sizes[-1] - len(words))
                 kept.append(b" ".join(words).decode("utf-8", "surrogatepass"))
-            yield batch.drop(columns=["_starts", "_runs"]).assign(n_words=sizes, n_removed=removed, kept_text=kept)
+            yield pd.DataFrame({"n_words": sizes, "n_removed": removed, "kept_text": kept})
+        release_memory()
 
-    return text_pass(
-        joined.select(*[F.col(f"`{c}`") for c in rest.columns], starts, runs), cut,
-        f"{columns}, n_words long, n_removed long, kept_text string",
-    )
+    parts = cut(F.col("row.text"), F.col("passages.start"), F.col("passages.n"))
+    return rows.join(passages, same, "left").select("row", parts.alias("cut")).select("row.*", "cut.*")
 
 
 def deduplicate_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,7 @@ def test_classes_of_near_copies_match_all_pairs(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     for n, percent in ((4, 85), (2, 50)):
         want = Counter((i, *c) for (i, _), c in zip(rows, similarity_classes(rows, n, percent)))
-        assert Counter(map(tuple, ngram_join.near_duplicates(docs, n, percent).collect())) == want
+        assert Counter(map(tuple, ngram_join.near_duplicates(docs, n, percent).select("doc_id", "size", "component_id").collect())) == want
 
 
 def test_families_and_partners_beyond_one_block_keep_all_links(spark, monkeypatch):
@@ -75,7 +75,7 @@ def test_families_and_partners_beyond_one_block_keep_all_links(spark, monkeypatc
     for percent in (60, 85):
         want = Counter((i, *c) for (i, _), c in zip(rows, similarity_classes(rows, 3, percent)))
         docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-        assert Counter(map(tuple, ngram_join.near_duplicates(docs, 3, percent).collect())) == want
+        assert Counter(map(tuple, ngram_join.near_duplicates(docs, 3, percent).select("doc_id", "size", "component_id").collect())) == want
 
 
 def test_frequent_ngrams_stand_out_at_any_size(spark):
