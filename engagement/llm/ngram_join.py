@@ -19,13 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagement.functions.storage import brief_shuffles, cut_lineage
 from engagement.llm.bit_sets import collect_bits, has_bit, pack_times, repeated_and_frequent
 from engagement.llm.components import connected_components
-from engagement.llm.text_pass import text_pass, utf8
+from engagement.llm.text_pass import release_memory, text_pass, utf8
 from engagement.llm.word_hashes import hash_runs, hash_words, text_blocks
 
 #: Cells of the sketch that tells unique n-grams, and bits of the set that picks documents.
@@ -41,6 +42,8 @@ FAMILY_BLOCK = 1500
 _PARTS = 128
 _BLOCK = 2_000_000
 _REPEATED = 1 << 61
+#: N-grams of a group after which a worker gives its freed memory back.
+_LARGE = 200_000
 
 
 def _ngrams(texts: list[bytes], n: int) -> list[np.ndarray]:
@@ -102,16 +105,14 @@ def _set_id(ordered: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mixed * mixed + (mixed >> np.uint64(29))).view(np.int64)) if len(values) else 0
 
 
-def prefixes(docs: DataFrame, ranks: Ranks, n: int, percent: int) -> DataFrame:
+def prefixes(docs: DataFrame, ranks: Broadcast[Ranks], n: int, percent: int) -> DataFrame:
     """``doc_id, text_key, set_id, size, place, prefix, unit, spread`` of every document. The prefix
     leaves out n-grams that are certainly unique, since no other set can share them; ``place``
     is where the rest starts. ``spread`` counts the rest by parts of the hash range."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, texts in text_blocks(utf8(batch["text"]), _BLOCK):
-                sets = [_ordered(g, shared.value) for g in _ngrams(texts, n)]
+                sets = [_ordered(g, ranks.value) for g in _ngrams(texts, n)]
                 ends = [len(s) + (-percent * len(s)) // 100 + 1 if len(s) else 0 for s in sets]
                 starts = [int(np.searchsorted(s, _REPEATED)) for s in sets]
                 places = [min(start, end) for start, end in zip(starts, ends)]
@@ -208,20 +209,20 @@ def comparison_groups(family: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def shareable_ngrams(docs: DataFrame, found: DataFrame, wanted: DataFrame, ranks: Ranks, n: int) -> DataFrame:
+def shareable_ngrams(docs: DataFrame, found: DataFrame, wanted: DataFrame, ranks: Broadcast[Ranks], n: int) -> DataFrame:
     """``set_id, size, grams`` (sorted longs as bytes) of at least the wanted sets, each from the
     documents of one id; rows that repeat an id may repeat a set. N-grams that are certainly
     unique only count in ``size``."""
     first = found.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted.select("set_id"), "set_id", "left_semi")
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     bits = collect_bits(first.select(bit.alias("bit")), "bit", FILTER_BITS)
-    shared = docs.sparkSession.sparkContext.broadcast((bits, ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            chosen = batch[has_bit(shared.value[0], batch["bit"].to_numpy())]
+            chosen = batch[has_bit(shared.value, batch["bit"].to_numpy())]
             for _, texts in text_blocks(utf8(chosen["text"]), _BLOCK):
-                sets = [_ordered(g, shared.value[1]) for g in _ngrams(texts, n)]
+                sets = [_ordered(g, ranks.value) for g in _ngrams(texts, n)]
                 yield pd.DataFrame({
                     "set_id": [_set_id(s) for s in sets],
                     "size": [len(s) for s in sets],
@@ -282,6 +283,8 @@ def links_in_groups(members: DataFrame, percent: int) -> DataFrame:
         sets = [np.frombuffer(g, dtype=np.int64) for g in group["grams"]]
         ids = group["set_id"].to_numpy()
         links = group_links(sets, group["size"].to_numpy(), group["left"].to_numpy(), group["right"].to_numpy(), percent)
+        if sum(map(len, sets)) > _LARGE:
+            release_memory()
         return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"])
 
     return members.groupBy("group").applyInPandas(compare, "a long, b long")
@@ -297,7 +300,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     own, which ``text_key`` (``xxhash64`` of the text) tells apart.
     """
     with brief_shuffles(docs.sparkSession):
-        ranks = ngram_ranks(docs, n)
+        ranks = docs.sparkSession.sparkContext.broadcast(ngram_ranks(docs, n))
         found = cut_lineage(prefixes(docs, ranks, n, percent))
         shared = shared_prefixes(found.where("size > 0"))
         family = families(shared)
