@@ -104,9 +104,10 @@ def repeated_and_frequent(packed: DataFrame, size: int, folded: int, above: int)
         })
 
     bits = np.zeros(-(-size // _SLICE) * _SLICE // 8, dtype=np.uint8)
-    frequent = np.zeros(folded, dtype=bool)
+    frequent = np.zeros(folded // 8, dtype=np.uint8)
     for row in packed.repartition("slice").mapInPandas(merge, "slice long, bits binary, frequent binary").collect():
         start = row["slice"] * _SLICE
         bits[start // 8 : (start + _SLICE) // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
-        frequent[(start + np.frombuffer(row["frequent"], dtype=np.uint16).astype(np.int64)) % folded] = True
-    return bits, np.packbits(frequent, bitorder="little")
+        places = (start + np.frombuffer(row["frequent"], dtype=np.uint16).astype(np.int64)) % folded
+        np.bitwise_or.at(frequent, places >> 3, np.left_shift(1, places & 7).astype(np.uint8))
+    return bits, frequent

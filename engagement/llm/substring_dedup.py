@@ -25,7 +25,9 @@ WINDOW = 35
 ANCHOR = 8
 #: Cells of each of the sketch's two rows. Tasks hold one bit for each cell.
 SKETCH_CELLS = 1 << 26
-_BLOCK = 8_000_000
+#: Bytes of text that a task hashes at once, for the sketch and for the windows.
+_SKETCH_BLOCK = 2_000_000
+_BLOCK = 4_000_000
 _SECOND = 0xD6E8FEB86659FD93
 
 
@@ -62,7 +64,7 @@ def repeated_cells(docs: DataFrame, window: int, cells: int) -> np.ndarray:
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, texts in text_blocks(utf8(batch["text"]), _BLOCK):
+            for _, texts in text_blocks(utf8(batch["text"]), _SKETCH_BLOCK):
                 words, lengths = hash_words([t.split() for t in texts])
                 if not len(words):
                     continue
