@@ -15,8 +15,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Temporary folders of local-mode applications, so that all their sessions share one.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    application = spark.sparkContext.applicationId
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(application)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -25,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster before running this job"
             )
-        root = tempfile.mkdtemp(prefix="engagement-")
+        root = _LOCAL_ROOTS[application] = tempfile.mkdtemp(prefix="engagement-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

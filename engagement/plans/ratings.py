@@ -47,8 +47,11 @@ class Prepared:
     heavy_items: DataFrame
 
 
-def filtered(spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS) -> Prepared:
-    inter = rating_interactions(spark, folder)
+def filtered(
+    spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS, inter: DataFrame | None = None
+) -> Prepared:
+    """Filters ``inter``, by default all ratings of the folder."""
+    inter = rating_interactions(spark, folder) if inter is None else inter
     users = I.key_stats(inter, "user_id")
     kept_users = I.filter_sparse(inter, "user_id", settings.min_user_rows, users)
     items = I.key_stats(kept_users, "item_id")
@@ -188,10 +191,12 @@ SELECT 'item', i.id, NULL, NULL, g.category, g.difficulty FROM item_index i JOIN
 """
 
 
-def index_interactions(spark: SparkSession, folder: str, settings: RecommenderSettings, out: str) -> DataFrame:
+def index_interactions(
+    spark: SparkSession, folder: str, settings: RecommenderSettings, out: str, inter: DataFrame | None = None
+) -> DataFrame:
     """Writes ``user_index``, ``item_index`` and ``interactions`` under ``out`` and returns the
     interactions read back. Needs the ratings only."""
-    prep = filtered(spark, folder, settings)
+    prep = filtered(spark, folder, settings, inter)
     # The kept rows feed both indexes and the index join: filtered once, read three times.
     prep.inter.write.parquet(f"{out}/kept")
     prep = Prepared(spark.read.parquet(f"{out}/kept"), prep.heavy_users, prep.heavy_items)
@@ -206,12 +211,13 @@ def index_interactions(spark: SparkSession, folder: str, settings: RecommenderSe
 
 
 def prepare_tables(
-    spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS, out: str | None = None
+    spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS, out: str | None = None,
+    inter: DataFrame | None = None,
 ) -> tuple[DataFrame, str]:
     """The full preparation: indexed interactions, and ``user_attributes`` and
     ``item_attributes`` of those left. Returns the interactions and the folder."""
     out = out or new_run_dir(spark, "prepare_interactions")
-    inter = index_interactions(spark, folder, settings, out)
+    inter = index_interactions(spark, folder, settings, out, inter)
     indexes = [spark.read.parquet(f"{out}/{side}_index") for side in ("user", "item")]
     for side, attributes in zip(("user", "item"), survivor_attributes(spark, folder, *indexes)):
         attributes.write.parquet(f"{out}/{side}_attributes")

@@ -8,21 +8,25 @@ written; everything after reads those tables, so retries never rebuild the index
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from engagement.functions.ranking import global_rank
 from engagement.functions.storage import cut_lineage, new_run_dir
 from engagement.operators import alternating as AL
 from engagement.operators import embeddings as EM
 from engagement.operators import features as FT
 from engagement.operators import interactions as I
+from engagement.operators import ranking_quality as Q
 from engagement.operators import retrieval as T
 from engagement.operators import sampling as S
 from engagement.plans.ratings import DEFAULTS, game_table, index_interactions, prepare_tables
 from engagement.settings import RecommenderSettings
+from engagement.sources.model_store import publish_model, saved_model
 from engagement.sources.recommendations import read_ranked_json, write_ranked_json
+from engagement.sources.tables import read_table
 
 
 @dataclass
@@ -39,9 +43,12 @@ class Context:
     settings: RecommenderSettings
 
 
-def prepare_context(spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS) -> Context:
+def prepare_context(
+    spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS, ratings: DataFrame | None = None
+) -> Context:
+    """Prepares ``ratings`` (interactions), by default all of the folder."""
     out = new_run_dir(spark, "recommender")
-    inter, prep = prepare_tables(spark, folder, settings, out=f"{out}/prepared")
+    inter, prep = prepare_tables(spark, folder, settings, f"{out}/prepared", ratings)
     users = spark.read.parquet(f"{prep}/user_index")
     items = spark.read.parquet(f"{prep}/item_index")
     ua = spark.read.parquet(f"{prep}/user_attributes")
@@ -291,11 +298,16 @@ def recommendation_run(spark: SparkSession, folder: str) -> DataFrame:
     model = train_production(ctx)
     known = ctx.inter.select("user_idx", "item_idx")
     recs = T.recommend_top_n(model.users, model.items, known, ctx.settings.top_n)
+    return written_lists(spark, recs, ctx.users, ctx.items, f"{ctx.out}/recommendations")
+
+
+def written_lists(spark: SparkSession, recs: DataFrame, users: DataFrame, items: DataFrame, path: str) -> DataFrame:
+    """Write ranked lists as JSON Lines with the entities' own ids; returns
+    ``user_id, rank, game_id, score`` read back."""
     named = (
-        recs.join(ctx.users.select(F.col("idx").alias("user_idx"), F.col("id").alias("user_id")), "user_idx")
-        .join(ctx.items.select(F.col("idx").alias("item_idx"), F.col("id").alias("game_id")), "item_idx")
+        recs.join(users.select(F.col("idx").alias("user_idx"), F.col("id").alias("user_id")), "user_idx")
+        .join(items.select(F.col("idx").alias("item_idx"), F.col("id").alias("game_id")), "item_idx")
     )
-    path = f"{ctx.out}/recommendations"
     write_ranked_json(named, path, user="user_id", item="game_id")
     back = read_ranked_json(spark, path)
     return back.select(
@@ -303,3 +315,79 @@ def recommendation_run(spark: SparkSession, folder: str) -> DataFrame:
         F.posexplode(F.arrays_zip(F.col("items").alias("g"), F.col("scores").alias("s"))),
     ).select("user_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("col.g").alias("game_id"),
              F.col("col.s").alias("score"))
+
+
+# --- saved models -----------------------------------------------------------------------------
+
+#: Ratings of the last days before the latest one are what a refresh meets as new.
+FRESH_MS = 30 * 86_400_000
+
+
+def saved_recommender(spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS) -> str:
+    """The folder of the saved model for these tables and settings. Where there is none, one is
+    trained on the ratings older than ``FRESH_MS`` and published."""
+    path = saved_model(spark, "recommender", folder, settings)
+    if path is None:
+        ratings = read_table(spark, folder, "game_ratings")
+        latest = ratings.agg(F.max("timestamp_ms")).first()[0] or 0
+        old = I.scan_rating_interactions(ratings.where(F.col("timestamp_ms") <= latest - FRESH_MS))
+        ctx = prepare_context(spark, folder, settings, old)
+        path = f"{ctx.out}/production"
+        if ctx.n_items == 0:
+            raise ValueError("no game has enough old ratings to learn from")
+        train_production(ctx)
+        publish_model(spark, "recommender", folder, settings, path)
+    return path
+
+
+def recommendation_refresh(spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS) -> DataFrame:
+    """Every learned user's best games after new ratings arrived, by the saved model.
+
+    Nothing is trained when a model is saved. Games that a user has rated since then leave the
+    list; users and games that the model has not learned have no part in it."""
+    path = saved_recommender(spark, folder, settings)
+    users, items, user_vectors, item_vectors = (
+        spark.read.parquet(f"{path}/{name}") for name in ("user_index", "item_index", "user_embeddings", "item_embeddings")
+    )
+    rated = read_table(spark, folder, "game_ratings").select(F.col("user_id"), F.col("game_id")).distinct()
+    known = rated.join(users.select(F.col("id").alias("user_id"), F.col("idx").alias("user_idx")), "user_id").join(
+        items.select(F.col("id").alias("game_id"), F.col("idx").alias("item_idx")), "game_id"
+    )
+    recs = T.recommend_top_n(user_vectors, item_vectors, known.select("user_idx", "item_idx"), settings.top_n)
+    return written_lists(spark, recs, users, items, f"{new_run_dir(spark, 'recommendation_refresh')}/recommendations")
+
+
+# --- quality of the lists ---------------------------------------------------------------------
+
+def recommender_evaluation(spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS) -> DataFrame:
+    """``metric, users, popularity, cooccurrence, embedding``: recall and NDCG of each user's
+    best games, learned from the training split, against the games of the validation split.
+
+    The popular games and those that share users with the user's own are what the embeddings
+    must beat. Users whose validation games all stand in their training rows are left out."""
+    ctx = prepare_context(spark, folder, settings)
+    train, val = split_interactions(ctx)
+    taken = cut_lineage(train.select("user_id", "item_id").distinct())
+    wanted = cut_lineage(val.select("user_id", "item_id").distinct().join(taken, ["user_id", "item_id"], "left_anti"))
+    names = global_rank(ctx.items.select(F.col("id").alias("item_id")), ["item_id"], name="place")
+    popular = ctx.items.select(F.col("id").alias("item_id")).join(
+        taken.groupBy("item_id").agg(F.count(F.lit(1)).alias("users")), "item_id", "left"
+    )
+    popular = global_rank(popular.select("item_id", (-F.coalesce("users", F.lit(0))).alias("order")), ["order", "item_id"], name="place")
+    n = settings.top_n
+    learned = fit_production(replace(
+        ctx, out=f"{ctx.out}/evaluation", inter=train,
+        priors=I.item_priors(train.select("user_id", "item_idx", "score"), key="item_idx"),
+    ))
+    recs = T.recommend_top_n(learned.users, learned.items, train.select("user_idx", "item_idx"), n)
+    named = recs.join(ctx.users.select(F.col("idx").alias("user_idx"), F.col("id").alias("user_id")), "user_idx").join(
+        ctx.items.select(F.col("idx").alias("item_idx"), F.col("id").alias("item_id")), "item_idx"
+    )
+    ranks = {
+        "popularity": Q.ranks_in_order(wanted, popular.select("item_id", "place"), taken),
+        "cooccurrence": Q.cooccurrence_ranks(wanted, taken, I.item_cooccurrence(train), names, n),
+        "embedding": named.select("user_id", "item_id", "rank"),
+    }
+    found = {name: Q.ranking_quality(wanted, table, n).first() for name, table in ranks.items()}
+    rows = [(metric, found["popularity"]["users"], *[row[metric] for row in found.values()]) for metric in ("recall", "ndcg")]
+    return spark.createDataFrame(rows, "metric string, users long, popularity double, cooccurrence double, embedding double")
