@@ -106,8 +106,9 @@ def sample_positives(spark: SparkSession, folder: str, n: int | None = None, see
     return S.sample_positives(inter, inter.count() if n is None else n, seed)
 
 
-def training_batches(spark: SparkSession, folder: str) -> DataFrame:
-    ctx = prepare_context(spark, folder)
+def training_batches(spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS) -> DataFrame:
+    """One epoch of batches, each pair with the feature vectors of its user and game."""
+    ctx = prepare_context(spark, folder, settings)
     pairs = epoch_pairs(ctx, ctx.inter, 0)
     with_features = S.attach_features(pairs, ctx.user_features, ctx.item_features)
     return with_features.select(
@@ -290,10 +291,10 @@ def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return users.crossJoin(T.catalogue_coverage(shown))
 
 
-def recommendation_run(spark: SparkSession, folder: str) -> DataFrame:
+def recommendation_run(spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS) -> DataFrame:
     """Prepare, validate with early stopping, retrain on everything, and write each user's
     best unseen games as JSON Lines; returns the ranked rows read back."""
-    ctx = prepare_context(spark, folder)
+    ctx = prepare_context(spark, folder, settings)
     train_validation_model(spark, folder, ctx)
     model = train_production(ctx)
     known = ctx.inter.select("user_idx", "item_idx")
@@ -323,19 +324,20 @@ def written_lists(spark: SparkSession, recs: DataFrame, users: DataFrame, items:
 FRESH_MS = 30 * 86_400_000
 
 
-def saved_recommender(spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS) -> str:
+def saved_recommender(spark: SparkSession, folder: str, settings: RecommenderSettings = DEFAULTS) -> str | None:
     """The folder of the saved model for these tables and settings. Where there is none, one is
-    trained on the ratings older than ``FRESH_MS`` and published."""
+    trained on the ratings older than ``FRESH_MS`` and published; None if no game has enough of
+    them."""
     path = saved_model(spark, "recommender", folder, settings)
     if path is None:
         ratings = read_table(spark, folder, "game_ratings")
         latest = ratings.agg(F.max("timestamp_ms")).first()[0] or 0
         old = I.scan_rating_interactions(ratings.where(F.col("timestamp_ms") <= latest - FRESH_MS))
         ctx = prepare_context(spark, folder, settings, old)
-        path = f"{ctx.out}/production"
         if ctx.n_items == 0:
-            raise ValueError("no game has enough old ratings to learn from")
+            return None
         train_production(ctx)
+        path = f"{ctx.out}/production"
         publish_model(spark, "recommender", folder, settings, path)
     return path
 
@@ -346,6 +348,8 @@ def recommendation_refresh(spark: SparkSession, folder: str, settings: Recommend
     Nothing is trained when a model is saved. Games that a user has rated since then leave the
     list; users and games that the model has not learned have no part in it."""
     path = saved_recommender(spark, folder, settings)
+    if path is None:
+        return spark.createDataFrame([], "user_id string, rank int, game_id string, score double")
     users, items, user_vectors, item_vectors = (
         spark.read.parquet(f"{path}/{name}") for name in ("user_index", "item_index", "user_embeddings", "item_embeddings")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from engagement.operators import churn_model as CM
 from engagement.operators import metrics as E
 from engagement.operators import sampling as S
-from engagement.settings import ChurnSettings
+from engagement.settings import ChurnSettings, RecommenderSettings
 
 SETTINGS = ChurnSettings(max_len=8, max_iter=50)
 
@@ -112,7 +112,7 @@ def test_recommendations_are_rankings_of_unseen_games(spark):
     from engagement.plans import recommender
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    recs = recommender.recommendation_run(spark, folder).collect()
+    recs = recommender.recommendation_run(spark, folder, RecommenderSettings(max_epochs=8)).collect()
     assert recs
     ratings = spark.read.parquet(f"{folder}/game_ratings.parquet").select("user_id", "game_id").distinct().collect()
     rated = {(r["user_id"], r["game_id"]) for r in ratings}
