@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from engagement.functions.shipping import ship_package
 from engagement.llm.page_blocks import Block, leaf_blocks
 from engagement.llm.sample_pages import sample_pages
+from engagement.llm.text_pass import limit_batches
 
 #: Labelled blocks that a tag or name must stand around, to be a feature.
 MIN_BLOCKS = 8
@@ -163,6 +164,7 @@ def main_text(pages: DataFrame, model: PageModel, html: str = "html", name: str
     replaced). Null and empty pages, and pages without an article, give an empty text; repeated
     rows stay."""
     ship_package(pages.sparkSession)
+    limit_batches(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
