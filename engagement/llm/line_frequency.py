@@ -91,7 +91,7 @@ def strip_frequent_lines(docs: DataFrame, host: str = "source", **limits: float)
     return rows.join(removed, same, "left").select(F.col("row").withField("text", stripped).alias("row")).select("row.*")
 
 
-def text_measures(docs: DataFrame, host: str = "source") -> DataFrame:
+def text_measures(docs: DataFrame, host: str | None = None) -> DataFrame:
     """Counts of every whole text, for rules on single documents.
 
     Three-word windows are sorted by their hash, then their place; equal neighbours are
@@ -101,7 +101,7 @@ def text_measures(docs: DataFrame, host: str = "source") -> DataFrame:
     measured = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_key"),
-        F.col(host).alias("host"),
+        (F.col(host) if host else F.lit(None)).alias("host"),
         word_array(F.col("text")).alias("_words"),
         F.length(F.translate(text, WHITE_SPACE, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
@@ -143,7 +143,7 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     is left once its source's frequent lines are gone."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measures = text_measures(docs).withColumn("base_failed", failed)
+    measures = text_measures(docs, "source").withColumn("base_failed", failed)
     removed = removed_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("host").alias("_host"), "words_removed")
     left = F.col("n_words") - F.coalesce("words_removed", F.lit(0))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")) & F.col("host").eqNullSafe(F.col("_host"))
