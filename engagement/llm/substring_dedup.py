@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagement.functions.shipping import ship_package
+from engagement.functions.storage import brief_shuffles, cut_lineage
 from engagement.llm.bit_sets import counted_twice, has_bit, pack_counts
 from engagement.llm.text_pass import release_memory, text_pass, utf8
 from engagement.llm.word_hashes import hash_runs, hash_words, starts_inside, text_blocks
@@ -145,7 +146,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cells: int =
     covers is removed, the first copy's too. Kept words are joined by one space; a null text
     keeps the empty text. ``doc_id`` must be a whole number. Existing columns of the new names
     are replaced."""
-    passages = repeated_passages(docs, window, cells)
+    with brief_shuffles(docs.sparkSession):
+        passages = cut_lineage(repeated_passages(docs, window, cells))
     # The caller's columns stand in one struct during the join, so that no name can clash.
     rows = docs.drop("n_words", "n_removed", "kept_text").select(F.struct("*").alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key"))
