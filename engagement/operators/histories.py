@@ -208,6 +208,22 @@ def censor_histories(annotated: DataFrame) -> DataFrame:
     )
 
 
+def censored_counts(events: DataFrame, cutoff: DataFrame) -> DataFrame:
+    """``membership_id, label, n_kept`` of every labelled member: how many events
+    ``censor_histories`` keeps, from aggregations alone and without ordering any history."""
+    lines = events.select("membership_id", "source", "line_no", last_event_struct().alias("_ev")).dropDuplicates(["source", "line_no"])
+    early = F.count(F.when(F.col("_ev.ts") < F.col("cutoff"), 1))
+    members = lines.crossJoin(F.broadcast(cutoff.select("cutoff"))).groupBy("membership_id").agg(
+        F.max("_ev").alias("_last"), F.count(F.lit(1)).alias("_all"), early.alias("_early")
+    )
+    status = status_of(F.col("_last.event_type"))
+    return members.where(status != "expired").select(
+        "membership_id",
+        F.when(status == "terminated", 1).otherwise(0).cast("int").alias("label"),
+        F.when(status == "terminated", F.col("_all") - 1).otherwise(F.col("_early")).alias("n_kept"),
+    )
+
+
 def filter_short_histories(censored: DataFrame, min_events: int) -> DataFrame:
     return censored.filter(F.col("n_kept") >= F.lit(int(min_events)))
 

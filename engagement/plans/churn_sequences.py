@@ -17,7 +17,7 @@ from engagement.functions.hashing import hash60
 from engagement.functions.ranking import global_rank
 from engagement.functions.storage import cut_lineage, new_run_dir
 from engagement.operators import histories as H
-from engagement.plans.member_history import DEFAULTS, MEMBER_EVENTS_SQL, exports
+from engagement.plans.member_history import DEFAULTS, MEMBER_EVENTS_SQL, exports, parsed_events
 from engagement.settings import ChurnSettings
 from engagement.sources import membership as M
 from engagement.sources.state import load_gap_range, save_gap_range
@@ -46,7 +46,7 @@ def build_training_set(
     Returns the sequences read back and the folder."""
     out = out or new_run_dir(spark, "churn_training_set")
     visits, notices, purchases = exports(spark, folder)
-    typed = M.typed_member_events(visits, notices, purchases)
+    typed = cut_lineage(M.typed_member_events(visits, notices, purchases))  # read three times below
     typed.filter(F.col("reason").isNotNull()).dropDuplicates(["source", "line_no"]).write.parquet(
         f"{out}/quarantine"
     )
@@ -87,7 +87,7 @@ FROM tails
 def gap_scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the gap range over prepared histories, save it, and read it back."""
     out = new_run_dir(spark, "gap_scaler_fit")
-    prepared = prepared_gaps(M.accepted_member_events(*exports(spark, folder)), DEFAULTS)
+    prepared = prepared_gaps(parsed_events(spark, folder), DEFAULTS)
     save_gap_range(H.fit_gap_range(prepared), f"{out}/gap_range")
     return load_gap_range(spark, f"{out}/gap_range")
 
@@ -103,7 +103,7 @@ SELECT lo, hi FROM gap_range
 
 def scale_gaps(spark: SparkSession, folder: str) -> DataFrame:
     prepared = cut_lineage(
-        prepared_gaps(M.accepted_member_events(*exports(spark, folder)), DEFAULTS).select(
+        prepared_gaps(parsed_events(spark, folder), DEFAULTS).select(
             "source", "line_no", "membership_id", "gap_s"
         )
     )
@@ -134,7 +134,7 @@ def split_members(labelled: DataFrame, test_size: float, seed: int) -> DataFrame
 
 
 def churn_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    prepared = prepared_gaps(M.accepted_member_events(*exports(spark, folder)), DEFAULTS)
+    prepared = prepared_gaps(parsed_events(spark, folder), DEFAULTS)
     members = prepared.select("membership_id", "label").dropDuplicates(["membership_id"])
     return split_members(members, DEFAULTS.test_size, DEFAULTS.seed).select(
         "membership_id", "label", "split"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagement.functions.storage import new_run_dir
+from engagement.functions.storage import cut_lineage, new_run_dir
 from engagement.functions.timeparse import (
     has_single_space_before_hour,
     parse_date_text,
@@ -40,6 +40,12 @@ def member_events(spark: SparkSession, folder: str) -> DataFrame:
     return M.accepted_member_events(*exports(spark, folder))
 
 
+def parsed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """``member_events``, written once: for jobs that read the events more than once, such as for
+    the cutoff and for the histories."""
+    return cut_lineage(member_events(spark, folder))
+
+
 # --- scans -------------------------------------------------------------------------------
 
 def scan_visit_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,7 +316,7 @@ FROM ordered_events WHERE last_type <> 'expired'
 def censored_events(
     spark: SparkSession, folder: str, settings: ChurnSettings = DEFAULTS
 ) -> DataFrame:
-    events = member_events(spark, folder)
+    events = parsed_events(spark, folder)
     cutoff = H.observation_cutoff(events, settings.days_out)
     annotated = H.annotate_histories(events, settings.bucket_seconds, cutoff=cutoff)
     return H.censor_histories(annotated)
@@ -329,10 +335,9 @@ SELECT membership_id, source, line_no, ts, event_type, CAST(label AS INTEGER) AS
 def filter_short_histories(
     spark: SparkSession, folder: str, min_events: int = DEFAULTS.min_events
 ) -> DataFrame:
-    kept = H.filter_short_histories(censored_events(spark, folder), min_events)
-    return kept.select("membership_id", F.col("n_kept").alias("n_events"), "label").dropDuplicates(
-        ["membership_id"]
-    )
+    events = parsed_events(spark, folder)
+    counts = H.censored_counts(events, H.observation_cutoff(events, DEFAULTS.days_out))
+    return H.filter_short_histories(counts, min_events).select("membership_id", F.col("n_kept").alias("n_events"), "label")
 
 
 FILTER_SHORT_HISTORIES_SQL = MEMBER_EVENTS_SQL + """
