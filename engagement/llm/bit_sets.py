@@ -70,42 +70,69 @@ def counted_twice(packed: DataFrame, size: int) -> np.ndarray:
     return bits
 
 
-def pack_times(cells: np.ndarray) -> pd.DataFrame:
-    """``slice, offsets, times``: the cells that a task counted and how often (255 at most)."""
-    cells, times = np.unique(cells, return_counts=True)
+def pack_times(cells: np.ndarray, tags: np.ndarray | None = None) -> pd.DataFrame:
+    """``slice, offsets, times``: the cells that a task counted and how often (255 at most).
+    ``tags`` (bytes) tell apart what shares a cell; each offset is followed by its tag, all
+    offsets first."""
+    tagged = cells << 8 if tags is None else cells << 8 | tags
+    tagged, times = np.unique(tagged, return_counts=True)
+    cells, tags = tagged >> 8, tagged.astype(np.uint8)
     at = np.flatnonzero(np.diff(cells // _SLICE, prepend=-1))
     offsets, times = (cells % _SLICE).astype(np.uint16), np.minimum(times, 255).astype(np.uint8)
     ends = np.append(at[1:], len(cells))
     return pd.DataFrame({
         "slice": cells[at] // _SLICE,
-        "offsets": [offsets[a:b].tobytes() for a, b in zip(at, ends)],
+        "offsets": [offsets[a:b].tobytes() + tags[a:b].tobytes() for a, b in zip(at, ends)],
         "times": [times[a:b].tobytes() for a, b in zip(at, ends)],
     })
 
 
+def _merged_slice(place: int, offsets: list[bytes], times: list[bytes], above: int) -> tuple[int, bytes, bytes]:
+    sizes = list(map(len, times))
+    low = np.concatenate([np.frombuffer(o, dtype=np.uint16, count=n) for o, n in zip(offsets, sizes)])
+    tags = np.concatenate([np.frombuffer(o, dtype=np.uint8, offset=2 * n) for o, n in zip(offsets, sizes)])
+    tagged = low.astype(np.uint32) << 8 | tags
+    order = np.argsort(tagged, kind="stable")
+    tagged = tagged[order]
+    first = np.flatnonzero(np.append(True, tagged[1:] != tagged[:-1]))
+    counts = np.add.reduceat(np.frombuffer(b"".join(times), dtype=np.uint8)[order], first, dtype=np.int64)
+    cells = (tagged[first] >> 8).astype(np.uint16)
+    repeated = np.zeros(_SLICE, dtype=bool)
+    repeated[cells[counts > 1]] = True
+    mean = counts.sum() / max(len(counts), _SLICE)
+    frequent = np.unique(cells[counts > above * max(1, mean)])
+    return place, np.packbits(repeated, bitorder="little").tobytes(), frequent.tobytes()
+
+
 def repeated_and_frequent(packed: DataFrame, size: int, folded: int, above: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``size`` cells all tasks together counted at least twice; and, folded into
-    ``folded`` places, which of them stand out: over ``above`` times, and over ``above`` times
-    the mean. So at most one cell in ``above`` does, however much was counted.
+    """Which of ``size`` cells hold something that all tasks together counted at least twice; and,
+    folded into ``folded`` places, which hold something that stands out: over ``above`` times,
+    and over ``above`` times the mean. What has different tags is counted apart, so cells fill
+    with what repeats, not with all that was counted.
 
-    Slices are merged on the cluster as in ``counted_twice``.
+    A task merges one slice of the cells after the other. At most ``size`` bits reach the
+    driver, in one job.
     """
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[int, np.ndarray] = {}
+        place, offsets, times = None, [], []
         for batch in batches:
-            for place, offsets, times in zip(batch["slice"], batch["offsets"], batch["times"]):
-                seen = counts.setdefault(place, np.zeros(_SLICE, dtype=np.uint32))
-                seen[np.frombuffer(offsets, dtype=np.uint16)] += np.frombuffer(times, dtype=np.uint8)
-        yield pd.DataFrame({
-            "slice": counts.keys(),
-            "bits": [np.packbits(c > 1, bitorder="little").tobytes() for c in counts.values()],
-            "frequent": [np.flatnonzero(c > above * max(1, c.mean())).astype(np.uint16).tobytes() for c in counts.values()],
-        })
+            done = []
+            for row in zip(batch["slice"], batch["offsets"], batch["times"]):
+                if row[0] != place:
+                    if times:
+                        done.append(_merged_slice(place, offsets, times, above))
+                    place, offsets, times = row[0], [], []
+                offsets.append(row[1])
+                times.append(row[2])
+            yield pd.DataFrame(done, columns=["slice", "bits", "frequent"])
+        if times:
+            yield pd.DataFrame([_merged_slice(place, offsets, times, above)], columns=["slice", "bits", "frequent"])
 
     bits = np.zeros(-(-size // _SLICE) * _SLICE // 8, dtype=np.uint8)
     frequent = np.zeros(folded // 8, dtype=np.uint8)
-    for row in packed.repartition("slice").mapInPandas(merge, "slice long, bits binary, frequent binary").collect():
+    slices = packed.repartition("slice").sortWithinPartitions("slice")
+    for row in slices.mapInPandas(merge, "slice long, bits binary, frequent binary").collect():
         start = row["slice"] * _SLICE
         bits[start // 8 : (start + _SLICE) // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
         places = (start + np.frombuffer(row["frequent"], dtype=np.uint16).astype(np.int64)) % folded

@@ -66,13 +66,15 @@ Ranks = tuple[np.ndarray, np.ndarray]
 
 
 def ngram_ranks(docs: DataFrame, n: int) -> Ranks:
-    """Two sets of sketch cells: those whose n-grams occur in two texts or more, and the
-    frequent ones. N-grams of cells outside the first are unique for certain."""
+    """Two sets of sketch cells: those with an n-gram that occurs in two texts or more, and those
+    with a frequent one. N-grams of cells outside the first are unique for certain. Eight more
+    bits of hash tell n-grams of one cell apart, so that unique ones do not fill the sketch."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, texts in text_blocks(utf8(batch["text"]), _BLOCK):
-                yield pack_times(_cell(np.concatenate(_ngrams(texts, n))))
+                grams = np.concatenate(_ngrams(texts, n))
+                yield pack_times(_cell(grams), (grams >> np.uint64(12)).astype(np.uint8))
 
     packed = text_pass(docs.select("text"), count, "slice long, offsets binary, times binary")
     return repeated_and_frequent(packed, SKETCH_CELLS, FREQUENT_BITS, FREQUENT)

@@ -89,6 +89,15 @@ def test_frequent_ngrams_stand_out_at_any_size(spark):
         assert bit_sets.has_bit(repeated, places).sum() == (2 if rounds == 1 else 5001 + (77 % 13 > 0))
 
 
+def test_unique_ngrams_do_not_fill_the_sketch(spark):
+    """Three different things in every cell, each counted once, and one that a second part repeats."""
+    cells = np.tile(np.arange(1 << 16), 3)
+    parts = [bit_sets.pack_times(cells, np.repeat([1, 2, 3], 1 << 16)), bit_sets.pack_times(np.array([500, 501]), np.array([2, 9]))]
+    packed = spark.createDataFrame(pd.concat(parts), "slice long, offsets binary, times binary")
+    repeated, _ = bit_sets.repeated_and_frequent(packed, 1 << 16, 1 << 16, 64)
+    assert list(np.flatnonzero(bit_sets.has_bit(repeated, np.arange(1 << 16)))) == [500]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(5, 5)]
     got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
