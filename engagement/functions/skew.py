@@ -41,10 +41,11 @@ def heavy_keys(
     At most ``max_keys`` keys can pass the threshold, so the list is collected and held as
     a local table: the joins that route by it never recount the rows, know its size, and
     learn whether it is empty without running a job."""
-    total = counts.agg(F.sum(n_col)).first()[0] or 0
-    threshold = max(min_rows, math.ceil(total / max_keys))
+    total, most = counts.agg(F.sum(n_col), F.max(n_col)).first()
+    threshold = max(min_rows, math.ceil((total or 0) / max_keys))
     heavy = counts.filter(F.col(n_col) >= threshold).select(*keys)
-    rows = heavy.collect()
+    # Mostly there are none, and the rows need not be counted again to see that.
+    rows = heavy.collect() if (most or 0) >= threshold else []
     table = counts.sparkSession.createDataFrame(rows, heavy.schema)
     if not rows:
         _KNOWN_EMPTY.add(table)
@@ -80,23 +81,29 @@ def join_bounded(
 
 
 def rank_within(
-    df: DataFrame, keys: list[str], order: list[str], heavy: DataFrame, name: str = "rn"
+    df: DataFrame, keys: list[str], order: list[str], heavy: DataFrame, name: str = "rn", size: str | None = None
 ) -> DataFrame:
-    """Add ``name``: the 0-based position of each row within its key group in ``order``.
+    """Add ``name``: the 0-based position of each row within its key group in ``order``, and
+    ``size``, if named: the rows of its group.
 
     Groups of ordinary size use a window. Heavy groups, which a window would put into one
     task each, are ranked by a distributed global rank over ``keys + order`` and shifted by
     the first rank of their group.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
+    group = Window.partitionBy(*keys)
+    sizes = [size] if size else []
+
+    def ranked_in_tasks(rows: DataFrame) -> DataFrame:
+        place = (F.row_number().over(group.orderBy(*order)) - 1).cast("long")
+        return rows.select("*", place.alias(name), *[F.count(F.lit(1)).over(group).alias(s) for s in sizes])
+
     if has_no_keys(heavy):
-        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
+        return ranked_in_tasks(df)
     hk = F.broadcast(heavy.select(*keys))
-    cold = df.join(hk, keys, "left_anti")
+    cold = ranked_in_tasks(df.join(hk, keys, "left_anti"))
     hot = df.join(hk, keys, "left_semi")
-    cold = cold.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     ranked = global_rank(hot, [*keys, *order], name="_rw_g")
-    starts = ranked.groupBy(*keys).agg(F.min("_rw_g").alias("_rw_s"))
+    starts = ranked.groupBy(*keys).agg(F.min("_rw_g").alias("_rw_s"), *[F.count(F.lit(1)).alias(s) for s in sizes])
     # One row per heavy key, so this broadcast is bounded like ``heavy``.
     hot = (
         ranked.join(F.broadcast(starts), keys)

@@ -105,11 +105,8 @@ def attach_indexes(
 def per_user_split(inter: DataFrame, fraction: float = 0.3, heavy_users: DataFrame | None = None) -> DataFrame:
     """Add ``split``: each user's first ``max(1, round_half_even(fraction * n))`` rows in
     ``ord`` are 'val', the rest 'train'."""
-    stats = key_stats(inter, "user_id")
-    heavy = heavy_users if heavy_users is not None else stats.heavy
-    ranked = rank_within(inter, ["user_id"], ["ord"], heavy, name="_rn")
-    counts = stats.counts.withColumnRenamed("n", "_n")
-    with_n = split_join(ranked, counts, ["user_id"], "inner", heavy)
+    heavy = heavy_users if heavy_users is not None else key_stats(inter, "user_id").heavy
+    with_n = rank_within(inter, ["user_id"], ["ord"], heavy, name="_rn", size="_n")
     k = F.greatest(F.lit(1), F.bround(F.col("_n") * F.lit(fraction), 0).cast("long"))
     return with_n.withColumn(
         "split", F.when(F.col("_rn") < k, F.lit("val")).otherwise(F.lit("train"))

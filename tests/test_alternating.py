@@ -121,3 +121,12 @@ def test_hot_routes_equal_plain_joins(spark):
     for k, pairs_ in by_key.items():
         pairs_.sort()
         assert [rn for _, rn in pairs_] == list(range(len(pairs_))), k
+
+
+def test_group_sizes_come_with_the_places_in_heavy_and_other_groups(spark):
+    rows = [("hot", v) for v in range(30)] + [("a", 5), ("a", 2), ("b", 1)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    for heavy in (["hot"], []):
+        keys = spark.createDataFrame([(k,) for k in heavy], "k string")
+        got = {(r.k, r.v): (r.rn, r.n) for r in rank_within(df, ["k"], ["v"], keys, name="rn", size="n").collect()}
+        assert got == {**{("hot", v): (v, 30) for v in range(30)}, ("a", 2): (0, 2), ("a", 5): (1, 2), ("b", 1): (0, 1)}
