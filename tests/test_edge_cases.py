@@ -71,6 +71,17 @@ def test_pairs_of_a_user_with_many_items(spark):
     assert len(found) == len(want) and {(r.item_a, r.item_b): r.users for r in found} == want
 
 
+def test_pairs_counted_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(interactions, "PAIRS_PER_TASK", 40)
+    taken = [(f"u{u}", f"g{g:02d}") for u in range(25) for g in range(20) if (u * g + u) % 3 == 0]
+    found = interactions.item_cooccurrence(spark.createDataFrame(taken + taken[:9], "user_id string, item_id string"), block=6).collect()
+    users = {}
+    for user, item in taken:
+        users.setdefault(item, set()).add(user)
+    want = {(a, b): len(users[a] & users[b]) for a in users for b in users if a < b and users[a] & users[b]}
+    assert len(found) == len(want) and {(r.item_a, r.item_b): r.users for r in found} == want
+
+
 def test_recommendations_keep_odd_ids(spark, tmp_path):
     ids = ['line\nbreak', 'quote"', "back\\slash", "[list]"]
     recs = spark.createDataFrame([(i, 1, i, 0.5) for i in ids], "user_id string, rank int, item_id string, score double")
