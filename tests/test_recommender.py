@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from engagement.operators import interactions as I
+from engagement.operators import ranking_quality as Q
 from engagement.plans import recommender as R
 from engagement.settings import RecommenderSettings
 
@@ -109,3 +111,24 @@ def test_batches_carry_features_and_fair_draws(spark, store):
     for game, index in order.items():
         share, n = games[game] / total, len(positives)
         assert abs(sum(r.item_idx == index for r in positives) - n * share) <= 4 * math.sqrt(n * share * (1 - share)) + 1
+
+
+def test_cooccurrence_ranks_in_blocks_of_items(spark):
+    rng = random.Random(3)
+    taken = {(f"u{u}", f"g{g:02d}") for u in range(30) for g in range(24) if rng.random() < 0.15}
+    wanted = {(f"u{u}", f"g{g:02d}") for u in range(32) for g in range(27) if rng.random() < 0.3} - taken
+    games = [f"g{g:02d}" for g in range(27)]  # three without users
+    own, users = defaultdict(set), defaultdict(set)
+    for user, game in taken:
+        own[user].add(game)
+        users[game].add(user)
+    want = {}
+    for user in {u for u, _ in wanted}:
+        score = {g: sum(len(users[g] & users[h]) for h in own[user]) for g in games if g not in own[user]}
+        for rank, game in enumerate(sorted(score, key=lambda g: (-score[g], g))[:6], 1):
+            if (user, game) in wanted:
+                want[user, game] = rank
+    pairs = [spark.createDataFrame(sorted(p), "user_id string, item_id string") for p in (wanted, taken)]
+    places = spark.createDataFrame([(g, k) for k, g in enumerate(games)], "item_id string, place long")
+    ranks = Q.cooccurrence_ranks(*pairs, I.item_cooccurrence(pairs[1]), places, 6, cell=27 * 8).collect()
+    assert len(ranks) == len(want) and {(r.user_id, r.item_id): r["rank"] for r in ranks} == want
