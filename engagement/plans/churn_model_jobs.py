@@ -18,7 +18,7 @@ from engagement.operators import churn_model as CM
 from engagement.operators import histories as H
 from engagement.operators import metrics as E
 from engagement.plans.churn_sequences import build_training_set, split_members
-from engagement.plans.member_history import DEFAULTS, member_events
+from engagement.plans.member_history import DEFAULTS, parsed_events
 from engagement.settings import ChurnSettings
 from engagement.sources.tables import read_table
 
@@ -165,7 +165,7 @@ def score_active_members(spark: SparkSession, folder: str, bundle_path: str | No
     events of the full history (no censoring), with the saved gap range; writes the table."""
     path = bundle_path or saved_bundle(spark, folder).path
     model, gap_range, meta = CM.load_model(spark, path)
-    ann = H.annotate_histories(member_events(spark, folder), DEFAULTS.bucket_seconds)
+    ann = H.annotate_histories(parsed_events(spark, folder), DEFAULTS.bucket_seconds)
     active = ann.filter(F.col("status") == "active").withColumn(
         "gap_s", H.gap_seconds(F.col("ts"), F.col("prev_ts"))
     )

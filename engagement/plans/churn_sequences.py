@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from engagement.functions.hashing import hash60
 from engagement.functions.ranking import global_rank
-from engagement.functions.storage import cut_lineage, new_run_dir
+from engagement.functions.storage import new_run_dir, stored_table
 from engagement.operators import histories as H
 from engagement.plans.member_history import DEFAULTS, MEMBER_EVENTS_SQL, exports, parsed_events
 from engagement.settings import ChurnSettings
@@ -46,13 +46,13 @@ def build_training_set(
     Returns the sequences read back and the folder."""
     out = out or new_run_dir(spark, "churn_training_set")
     visits, notices, purchases = exports(spark, folder)
-    typed = cut_lineage(M.typed_member_events(visits, notices, purchases))  # read three times below
+    typed = stored_table(M.typed_member_events(visits, notices, purchases))  # read more than once below
     typed.filter(F.col("reason").isNotNull()).dropDuplicates(["source", "line_no"]).write.parquet(
         f"{out}/quarantine"
     )
     events = typed.filter(F.col("reason").isNull()).drop("reason")
     # Reused by the range fit and by the sequences: materialise once.
-    prepared = cut_lineage(
+    prepared = stored_table(
         prepared_gaps(events, settings).select(
             "membership_id", "label", "pos", "n_kept", "code", "gap_s"
         )
@@ -102,7 +102,7 @@ SELECT lo, hi FROM gap_range
 
 
 def scale_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    prepared = cut_lineage(
+    prepared = stored_table(
         prepared_gaps(parsed_events(spark, folder), DEFAULTS).select(
             "source", "line_no", "membership_id", "gap_s"
         )

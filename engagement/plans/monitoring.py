@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from engagement.functions.ranking import running_totals
 from engagement.functions.storage import cut_lineage
 from engagement.operators import histories as H
-from engagement.plans.member_history import DEFAULTS, MEMBER_EVENTS_SQL, member_events
+from engagement.plans.member_history import DEFAULTS, MEMBER_EVENTS_SQL, member_events, parsed_events
 from engagement.settings import EVENT_CODES
 from engagement.sources.tables import read_table
 
@@ -70,8 +70,10 @@ def churn_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     Events are first counted by month, type and gap. Gaps are no longer than the time span, so
     what is ranked afterwards does not grow with the members.
     """
-    events = H.annotate_histories(member_events(spark, folder), DEFAULTS.bucket_seconds).withColumn("month", _month("ts"))
-    last = events.groupBy("membership_id", "month").agg(F.max(H.last_event_struct()).alias("_last"))
+    parsed = parsed_events(spark, folder)
+    events = H.annotate_histories(parsed, DEFAULTS.bucket_seconds).withColumn("month", _month("ts"))
+    # Copies of a line cannot change the last event.
+    last = parsed.groupBy("membership_id", _month("ts").alias("month")).agg(F.max(H.last_event_struct()).alias("_last"))
     active = last.where(H.status_of(F.col("_last.event_type")) == "active").select("membership_id", "month")
     counts = cut_lineage(
         events.join(active, ["membership_id", "month"], "left_semi")

@@ -71,6 +71,23 @@ def test_positions_survive_small_buckets(spark, churn_case):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_members_with_many_events_are_ordered_like_others(spark, churn_case):
+    """Members of three events and more go through time buckets here, in pieces of one day."""
+    cutoff = H.observation_cutoff(churn_case, 2)
+    whole = H.annotate_histories(churn_case, cutoff=cutoff)
+    cut = H.annotate_histories(churn_case, 86400, cutoff, heavy_rows=3)
+    place = ["source", "line_no"]
+    expected = [r.asDict() for r in whole.orderBy(place).collect()]
+    assert len(expected) == 17
+    assert [r.asDict() for r in cut.orderBy(place).collect()] == expected
+
+
+def test_histories_are_ordered_in_one_shuffle(spark, churn_case):
+    """The event log is not shuffled again for what only links time buckets."""
+    plan = H.annotate_histories(churn_case)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1 and "Join" not in plan
+
+
 def test_metrics_worked_case(spark):
     scored = spark.createDataFrame(
         [(0.9, 1), (0.8, 0), (0.8, 1), (0.5, 1), (0.3, 0), (0.1, 0)], "probability double, label int")
