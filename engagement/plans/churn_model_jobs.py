@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagement.functions.storage import new_run_dir
+from engagement.functions.storage import new_run_dir, stored_table
 from engagement.operators import churn_model as CM
 from engagement.operators import histories as H
 from engagement.operators import metrics as E
@@ -68,7 +68,9 @@ def saved_bundle(spark: SparkSession, folder: str, settings: ChurnSettings = DEF
 
 
 def split_metrics(scored: DataFrame) -> DataFrame:
-    """Per split: rows, log loss, accuracy and ROC AUC."""
+    """Per split: rows, log loss, accuracy and ROC AUC. Every measure reads the scores again, so
+    they are kept first; features are built and scored once."""
+    scored = stored_table(scored.select("split", "label", "probability"))
     parts = []
     for name in ("train", "test"):
         s = scored.filter(F.col("split") == name)

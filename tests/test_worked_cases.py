@@ -13,6 +13,7 @@ from engagement.operators import interactions as I
 from engagement.operators import metrics as E
 from engagement.operators import retrieval as T
 from engagement.operators import synthetic as G
+from engagement.plans.churn_model_jobs import split_metrics
 from engagement.plans.churn_sequences import prepared_gaps, split_members, training_sequences
 from engagement.settings import ChurnSettings
 
@@ -97,6 +98,21 @@ def test_metrics_worked_case(spark):
     assert math.isclose(E.average_precision(scored).first()["ap"], 29 / 36)
 
 
+def test_split_measures_read_the_scores_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(x):
+        seen.add(1)
+        return x
+
+    rows = [("train", 1, 0.9), ("train", 0, 0.2), ("test", 1, 0.3), ("test", 0, 0.6)]
+    scored = spark.createDataFrame(rows, "split string, label int, x double").withColumn("probability", score("x"))
+    got = {r["split"]: (r["n"], r["accuracy"], r["auc"]) for r in split_metrics(scored).collect()}
+    assert got == {"train": (2, 1.0, 1.0), "test": (2, 0.0, 0.0)}
+    assert seen.value == len(rows)
+
+
 def test_auc_is_null_for_one_class(spark):
     scored = spark.createDataFrame([(0.9, 1), (0.2, 1)], "probability double, label int")
     assert E.roc_auc(scored).first()["auc"] is None
