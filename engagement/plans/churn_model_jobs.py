@@ -18,7 +18,7 @@ from engagement.operators import churn_model as CM
 from engagement.operators import histories as H
 from engagement.operators import metrics as E
 from engagement.plans.churn_sequences import build_training_set, split_members
-from engagement.plans.member_history import DEFAULTS, parsed_events
+from engagement.plans.member_history import DEFAULTS, typed_events
 from engagement.settings import ChurnSettings
 from engagement.sources.tables import read_table
 
@@ -36,13 +36,15 @@ def _registry_key(folder: str, settings: ChurnSettings) -> str:
     return f"spark.engagement.churnBundle.{digest}"
 
 
-def train_bundle(spark: SparkSession, folder: str, settings: ChurnSettings = DEFAULTS) -> Bundle:
+def train_bundle(
+    spark: SparkSession, folder: str, settings: ChurnSettings = DEFAULTS, typed: DataFrame | None = None
+) -> Bundle:
     """Prepare, split (seeded, exact test size), fit on the training part and save.
 
     The saved bundle is registered in the session under the exports' folder and the
     settings, so later scoring jobs of the session load it instead of training again."""
     out = new_run_dir(spark, "churn_model")
-    sequences, _ = build_training_set(spark, folder, settings, out=f"{out}/prepared")
+    sequences, _ = build_training_set(spark, folder, settings, f"{out}/prepared", typed)
     split = split_members(sequences.select("membership_id"), settings.test_size, settings.seed)
     sequences.join(split, "membership_id").write.parquet(f"{out}/split_sequences")
     seqs = spark.read.parquet(f"{out}/split_sequences")
@@ -60,11 +62,13 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     return Bundle(path, seqs, model, gap_range)
 
 
-def saved_bundle(spark: SparkSession, folder: str, settings: ChurnSettings = DEFAULTS) -> Bundle:
+def saved_bundle(
+    spark: SparkSession, folder: str, settings: ChurnSettings = DEFAULTS, typed: DataFrame | None = None
+) -> Bundle:
     """The bundle last trained in this session on the exports in ``folder`` with
-    ``settings``; trained and saved now when there is none."""
+    ``settings``; trained and saved now when there is none, from ``typed`` events if given."""
     path = spark.conf.get(_registry_key(folder, settings), None)
-    return load_bundle(spark, path) if path else train_bundle(spark, folder, settings)
+    return load_bundle(spark, path) if path else train_bundle(spark, folder, settings, typed)
 
 
 def split_metrics(scored: DataFrame) -> DataFrame:
@@ -164,10 +168,12 @@ def churn_request_scoring(spark: SparkSession, folder: str, bundle_path: str | N
 
 def score_active_members(spark: SparkSession, folder: str, bundle_path: str | None = None) -> DataFrame:
     """Score every member whose last event is not a churn event on the last ``max_len``
-    events of the full history (no censoring), with the saved gap range; writes the table."""
-    path = bundle_path or saved_bundle(spark, folder).path
+    events of the full history (no censoring), with the saved gap range; writes the table. The
+    exports are parsed once, also when a model is trained first."""
+    typed = typed_events(spark, folder)
+    path = bundle_path or saved_bundle(spark, folder, typed=typed).path
     model, gap_range, meta = CM.load_model(spark, path)
-    ann = H.annotate_histories(parsed_events(spark, folder), DEFAULTS.bucket_seconds)
+    ann = H.annotate_histories(typed.where("reason IS NULL").drop("reason"), DEFAULTS.bucket_seconds)
     active = ann.filter(F.col("status") == "active").withColumn(
         "gap_s", H.gap_seconds(F.col("ts"), F.col("prev_ts"))
     )

@@ -17,9 +17,8 @@ from engagement.functions.hashing import hash60
 from engagement.functions.ranking import global_rank
 from engagement.functions.storage import new_run_dir, stored_table
 from engagement.operators import histories as H
-from engagement.plans.member_history import DEFAULTS, MEMBER_EVENTS_SQL, exports, parsed_events
+from engagement.plans.member_history import DEFAULTS, MEMBER_EVENTS_SQL, parsed_events, typed_events
 from engagement.settings import ChurnSettings
-from engagement.sources import membership as M
 from engagement.sources.state import load_gap_range, save_gap_range
 
 
@@ -39,14 +38,14 @@ def training_sequences(prepared: DataFrame, gap_range: DataFrame, settings: Chur
 
 
 def build_training_set(
-    spark: SparkSession, folder: str, settings: ChurnSettings = DEFAULTS, out: str | None = None
+    spark: SparkSession, folder: str, settings: ChurnSettings = DEFAULTS, out: str | None = None, typed: DataFrame | None = None
 ) -> tuple[DataFrame, str]:
     """Run the preparation and write its tables under ``out`` (a fresh folder by default):
     ``quarantine`` (rejected export rows with a reason), ``gap_range`` and ``sequences``.
-    Returns the sequences read back and the folder."""
+    Returns the sequences read back and the folder. ``typed`` are the ``typed_events`` of the
+    folder, if the caller has them."""
     out = out or new_run_dir(spark, "churn_training_set")
-    visits, notices, purchases = exports(spark, folder)
-    typed = stored_table(M.typed_member_events(visits, notices, purchases))  # read more than once below
+    typed = typed_events(spark, folder) if typed is None else typed
     typed.filter(F.col("reason").isNotNull()).dropDuplicates(["source", "line_no"]).write.parquet(
         f"{out}/quarantine"
     )

@@ -40,6 +40,12 @@ def member_events(spark: SparkSession, folder: str) -> DataFrame:
     return M.accepted_member_events(*exports(spark, folder))
 
 
+def typed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of the three exports with the ``reason`` to reject them, null if accepted; written
+    once, since parsing the times costs more than reading them back."""
+    return stored_table(M.typed_member_events(*exports(spark, folder)))
+
+
 def parsed_events(spark: SparkSession, folder: str) -> DataFrame:
     """``member_events``, written once: for jobs that read the events more than once, such as for
     the cutoff and for the histories."""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from engagement.operators import churn_model as CM
 from engagement.operators import metrics as E
 from engagement.operators import sampling as S
+from engagement.plans.churn_model_jobs import score_active_members
 from engagement.settings import ChurnSettings, RecommenderSettings
+from engagement.sources import membership as M
 
 SETTINGS = ChurnSettings(max_len=8, max_iter=50)
 
@@ -127,3 +129,12 @@ def test_recommendations_are_rankings_of_unseen_games(spark):
         assert all((user, r["game_id"]) not in rated for r in rows)
         scores = [r["score"] for r in rows]
         assert all(a >= b for a, b in zip(scores, scores[1:]))
+
+
+def test_scoring_active_members_parses_the_exports_once(spark, sf0001, monkeypatch):
+    parsed = []
+    parse = M.typed_member_events
+    monkeypatch.setattr(M, "typed_member_events", lambda *tables: parsed.append(1) or parse(*tables))
+    # No model is saved yet under this spelling of the folder, so one is trained first.
+    assert score_active_members(spark, f"{sf0001}/.").count() > 0
+    assert len(parsed) == 1
