@@ -106,11 +106,13 @@ def attach_indexes(
     return split_join(with_u, i, ["item_id"], "inner", heavy_items)
 
 
-def per_user_split(inter: DataFrame, fraction: float = 0.3, heavy_users: DataFrame | None = None) -> DataFrame:
-    """Add ``split``: each user's first ``max(1, round_half_even(fraction * n))`` rows in
+def per_user_split(
+    inter: DataFrame, fraction: float = 0.3, heavy_users: DataFrame | None = None, key: str = "user_id"
+) -> DataFrame:
+    """Add ``split``: each user's (``key``) first ``max(1, round_half_even(fraction * n))`` rows in
     ``ord`` are 'val', the rest 'train'."""
-    heavy = heavy_users if heavy_users is not None else key_stats(inter, "user_id").heavy
-    with_n = rank_within(inter, ["user_id"], ["ord"], heavy, name="_rn", size="_n")
+    heavy = heavy_users if heavy_users is not None else key_stats(inter, key).heavy
+    with_n = rank_within(inter, [key], ["ord"], heavy, name="_rn", size="_n")
     k = F.greatest(F.lit(1), F.bround(F.col("_n") * F.lit(fraction), 0).cast("long"))
     return with_n.withColumn(
         "split", F.when(F.col("_rn") < k, F.lit("val")).otherwise(F.lit("train"))

@@ -121,8 +121,11 @@ def full_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return epoch_pairs(ctx, ctx.inter, 0).select("batch", "slot", "user_idx", "item_idx", "target")
 
 
-def split_interactions(ctx: Context) -> tuple[DataFrame, DataFrame]:
-    split = I.per_user_split(ctx.inter, ctx.settings.val_fraction)
+def split_interactions(ctx: Context, ids: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Training and validation rows by their indexes, and the columns ``ids`` if they are wanted.
+    Ids are long texts, so rows are dealt out and ordered without them."""
+    rows = ctx.inter.select("ord", *ids, "user_idx", "item_idx", "score")
+    split = I.per_user_split(rows, ctx.settings.val_fraction, key="user_idx")
     split.write.parquet(f"{ctx.out}/split")
     s = ctx.spark.read.parquet(f"{ctx.out}/split")
     return s.filter(F.col("split") == "train"), s.filter(F.col("split") == "val")
@@ -370,7 +373,7 @@ def recommender_evaluation(spark: SparkSession, folder: str, settings: Recommend
     The popular games and those that share users with the user's own are what the embeddings
     must beat. Users whose validation games all stand in their training rows are left out."""
     ctx = prepare_context(spark, folder, settings)
-    train, val = split_interactions(ctx)
+    train, val = split_interactions(ctx, ("user_id", "item_id"))
     taken = cut_lineage(train.select("user_id", "item_id").distinct())
     wanted = cut_lineage(val.select("user_id", "item_id").distinct().join(taken, ["user_id", "item_id"], "left_anti"))
     names = global_rank(ctx.items.select(F.col("id").alias("item_id")), ["item_id"], name="place")

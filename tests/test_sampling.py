@@ -1,8 +1,10 @@
-"""Negative draws find the same items as a plain list of everything a user has not rated."""
+"""Negative draws find the same items as a plain list of everything a user has not rated; splits by index."""
 
 from pyspark.sql import functions as F
 
+from engagement.operators import interactions as I
 from engagement.operators import sampling as S
+from engagement.plans import recommender as R
 
 N_ITEMS = 1000
 KNOWN = {
@@ -42,3 +44,13 @@ def test_draws_spread_over_users_and_unseen_items(spark):
     assert users[4] == 0 and all(850 < n < 1150 for n in users[:4])
     last = [sum(d.user_idx == 1 and d.item_idx == i for d in draws) for i in range(N_ITEMS - 3, N_ITEMS)]
     assert all(250 < n < 420 for n in last)
+
+
+def test_interactions_are_split_by_index_without_their_ids(spark, tmp_path):
+    rows = [(k, f"user {k % 7}", f"game {k % 5}", k % 7, k % 5, 1.0) for k in range(60)]
+    inter = spark.createDataFrame(rows, "ord long, user_id string, item_id string, user_idx int, item_idx int, score double")
+    context = R.Context(spark, str(tmp_path), inter, None, None, 5, None, None, None, R.DEFAULTS)
+    train, val = R.split_interactions(context)
+    assert train.columns == ["ord", "user_idx", "item_idx", "score", "split"]
+    want = {r.ord: r.split for r in I.per_user_split(inter, R.DEFAULTS.val_fraction).collect()}
+    assert {r.ord: r.split for r in train.unionByName(val).collect()} == want
